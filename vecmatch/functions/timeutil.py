@@ -63,3 +63,9 @@ def floor_to_minutes(ts: Column, minutes: int) -> Column:
 def parse_invoice_time(text: Column, pattern: str = "M/d/yy H:mm") -> Column:
     """Parse ``M/d/yy H:mm`` text (two-digit years are 20yy); null when it does not parse."""
     return F.try_to_timestamp(text, F.lit(pattern))
+
+
+def utc_instant(text: str) -> Column:
+    """The instant of a ``yyyy-MM-dd[ HH:mm:ss]`` text read as UTC wall-clock time."""
+    ntz = F.to_timestamp_ntz(F.lit(text))
+    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), ntz).cast("timestamp")

@@ -30,7 +30,11 @@ def type_invoice_lines(lines: DataFrame) -> DataFrame:
     a decimal with a point, ``invoice_ts`` the ``M/d/yy H:mm`` wall-clock time; a field that is
     null or does not follow its rule gives a null value and marks the line invalid.
     """
-    one = lines.dropDuplicates(["source_file", "line_no"])
+    return type_invoice_lines_stream(lines.dropDuplicates(["source_file", "line_no"]))
+
+
+def type_invoice_lines_stream(one: DataFrame) -> DataFrame:
+    """The typing and validation of :func:`type_invoice_lines` for lines already made unique."""
     q_ok = F.col("Quantity").rlike(QUANTITY_PATTERN)
     p_ok = F.col("UnitPrice").rlike(PRICE_PATTERN)
     quantity = F.when(q_ok, F.col("Quantity").try_cast("bigint"))

@@ -39,13 +39,13 @@ def trip_rejection_reason(max_fare: float = 1000.0, max_distance: float = 400.0)
 
 
 def filter_time_range(df: DataFrame, ts_column: str, start: str | None, end: str | None) -> DataFrame:
-    """``start <= ts < end``; an absent or empty bound (or column) is not applied."""
+    """``start <= ts < end`` with bounds read as UTC; an absent or empty bound (or column) is not applied."""
     if not ts_column:
         return df
     if start:
-        df = df.where(F.col(ts_column) >= F.to_timestamp(F.lit(start)))
+        df = df.where(F.col(ts_column) >= TU.utc_instant(start))
     if end:
-        df = df.where(F.col(ts_column) < F.to_timestamp(F.lit(end)))
+        df = df.where(F.col(ts_column) < TU.utc_instant(end))
     return df
 
 

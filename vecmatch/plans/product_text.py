@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vecmatch.functions.vectors import round_score
 from vecmatch.operators import embed
 from vecmatch.operators import text as text_ops
+from vecmatch.operators.lsh import near_duplicate_sets
 from vecmatch.operators.similarity import rank_within, sparse_dot
 from vecmatch.plans.catalog import Inputs
 
@@ -118,3 +119,10 @@ def duplicate_description_products(spark: SparkSession, data_dir: str) -> DataFr
         .withColumn("n_codes", F.size("codes").cast("int"))
         .where(F.col("n_codes") >= 2)
     )
+
+
+def approx_description_near_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Pairs of products whose preprocessed token sets are nearly identical (MinHash LSH)."""
+    feats = Inputs(spark, data_dir).product_features()
+    pairs = near_duplicate_sets(feats, "StockCode", "description_preprocessed", threshold)
+    return pairs.select(F.col("left_id").alias("left_code"), F.col("right_id").alias("right_code"), "jaccard")
