@@ -48,6 +48,10 @@ def _as_list(cols: str | list[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
 
+def _block_of(cols: list[str], n_blocks: int):
+    return F.pmod(F.xxhash64(*cols), F.lit(n_blocks)).cast("int")
+
+
 def _order_keys(pdf: pd.DataFrame, cols: list[str]) -> list[np.ndarray]:
     return [pdf[c].to_numpy() for c in cols]
 
@@ -56,8 +60,13 @@ def _score_block(q: pd.DataFrame, c: pd.DataFrame, spec: _Spec) -> pd.DataFrame:
     q_cols = [f"q{i}" for i in range(spec.n_q)]
     c_cols = [f"c{i}" for i in range(spec.n_c)]
     out_cols = q_cols + c_cols + ["score"]
+    empty = pd.DataFrame(
+        {col: (side[col].iloc[:0] if col in side.columns else pd.Series([], dtype=object))
+         for side, cols in ((q, q_cols), (c, c_cols)) for col in cols}
+        | {"score": pd.Series([], dtype="float64")}
+    )
     if q.empty or c.empty:
-        return pd.DataFrame({col: [] for col in out_cols})
+        return empty
     qm = np.stack([np.asarray(v, dtype=np.float64) for v in q["qv"]])
     cm = np.stack([np.asarray(v, dtype=np.float64) for v in c["cv"]])
     if qm.shape[1] != cm.shape[1]:
@@ -110,7 +119,7 @@ def _score_block(q: pd.DataFrame, c: pd.DataFrame, spec: _Spec) -> pd.DataFrame:
         rows_q.append(np.full(idx.size, i))
         rows_c.append(idx)
     if not rows_q:
-        return pd.DataFrame({col: [] for col in out_cols})
+        return empty
     qi = np.concatenate(rows_q)
     ci = np.concatenate(rows_c)
     data = {qc: q[qc].to_numpy()[qi] for qc in q_cols}
@@ -148,20 +157,24 @@ def dense_candidates(
     c = items.where(F.col(c_vec).isNotNull()).select(
         *[F.col(col).alias(f"c{i}") for i, col in enumerate(c_cols)], F.col(c_vec).cast("array<double>").alias("cv")
     )
-    n_qb = max(1, math.ceil(q.count() / block_size))
-    n_cb = max(1, math.ceil(c.count() / block_size))
-    q = q.withColumn("qb", F.pmod(F.xxhash64(*[f"q{i}" for i in range(len(q_cols))]), F.lit(n_qb))).withColumn(
-        "cb", F.explode(F.sequence(F.lit(0), F.lit(n_cb - 1)))
-    )
-    c = c.withColumn("cb", F.pmod(F.xxhash64(*[f"c{i}" for i in range(len(c_cols))]), F.lit(n_cb))).withColumn(
-        "qb", F.explode(F.sequence(F.lit(0), F.lit(n_qb - 1)))
-    )
-    spec = _Spec(metric, k, threshold, inclusive, descending, exclude_self, len(q_cols), len(c_cols))
+    n_q, n_c = q.count(), c.count()
     schema = StructType(
         [StructField(f"q{i}", queries.schema[col].dataType) for i, col in enumerate(q_cols)]
         + [StructField(f"c{i}", items.schema[col].dataType) for i, col in enumerate(c_cols)]
         + [StructField("score", DoubleType())]
     )
+    if n_q == 0 or n_c == 0:
+        return queries.sparkSession.createDataFrame([], schema)
+    n_qb = max(1, math.ceil(n_q / block_size))
+    n_cb = max(1, math.ceil(n_c / block_size))
+    # block numbers are ints on both sides, so both cogroup sides hash them alike
+    q = q.withColumn("qb", _block_of([f"q{i}" for i in range(len(q_cols))], n_qb)).withColumn(
+        "cb", F.explode(F.sequence(F.lit(0), F.lit(n_cb - 1)))
+    )
+    c = c.withColumn("cb", _block_of([f"c{i}" for i in range(len(c_cols))], n_cb)).withColumn(
+        "qb", F.explode(F.sequence(F.lit(0), F.lit(n_qb - 1)))
+    )
+    spec = _Spec(metric, k, threshold, inclusive, descending, exclude_self, len(q_cols), len(c_cols))
 
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         return _score_block(left, right, spec)
@@ -277,10 +290,10 @@ def block_pairs(left: DataFrame, right: DataFrame, l_key: list[str], r_key: list
     """
     n_l = max(1, math.ceil(left.count() / block_size))
     n_r = max(1, math.ceil(right.count() / block_size))
-    lb = left.withColumn("_lb", F.pmod(F.xxhash64(*l_key), F.lit(n_l))).withColumn(
+    lb = left.withColumn("_lb", _block_of(l_key, n_l)).withColumn(
         "_rb", F.explode(F.sequence(F.lit(0), F.lit(n_r - 1)))
     )
-    rb = right.withColumn("_rb", F.pmod(F.xxhash64(*r_key), F.lit(n_r))).withColumn(
+    rb = right.withColumn("_rb", _block_of(r_key, n_r)).withColumn(
         "_lb", F.explode(F.sequence(F.lit(0), F.lit(n_l - 1)))
     )
     return lb.join(rb, ["_lb", "_rb"]).drop("_lb", "_rb")
