@@ -151,11 +151,12 @@ def asof_join(
 
     summary = r.groupBy("_k", "_b").agg(F.max_by(feat_struct, F.col("_rts")).alias("_f"))
     need = inside.where(F.col("_hit").isNull()).select("_k", "_b").distinct()
-    s = summary.select("_k", "_b", F.lit(0).alias("_side"), "_f").unionByName(
-        need.select("_k", "_b", F.lit(1).alias("_side"), F.lit(None).cast(feat_type).alias("_f"))
+    # a probe's own bucket sorts its summary after the probe, so only earlier buckets count
+    s = need.select("_k", "_b", F.lit(0).alias("_side"), F.lit(None).cast(feat_type).alias("_f")).unionByName(
+        summary.select("_k", "_b", F.lit(1).alias("_side"), "_f")
     )
     wb = Window.partitionBy("_k").orderBy("_b", "_side").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = s.withColumn("_prev", F.last("_f", ignorenulls=True).over(wb)).where(F.col("_side") == 1).select(
+    earlier = s.withColumn("_prev", F.last("_f", ignorenulls=True).over(wb)).where(F.col("_side") == 0).select(
         "_k", "_b", "_prev"
     )
     answers = inside.join(earlier, ["_k", "_b"], "left").select(

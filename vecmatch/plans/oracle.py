@@ -57,7 +57,7 @@ WITH base AS (
 ),
 ends AS (
   SELECT zip, fare_amount,
-         (us - (us % 900000000) + 900000000 * k) AS end_us
+         (us - (us % 900000000) + 900000000 * (k + 1)) AS end_us
   FROM base, range(0, 4) r(k)
 )
 SELECT zip, make_timestamptz(end_us) AS tpep_pickup_datetime,
