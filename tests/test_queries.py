@@ -44,6 +44,18 @@ def _bag(rows):
     ("pickup_window_features", trips.pickup_window_features),
     ("product_holdout_split", invoices.product_holdout_split),
     ("judged_pair_cosine", product_vectors.judged_pair_cosine),
+    ("description_clean", product_text.description_clean),
+    ("description_clean_nospace", product_text.description_clean_nospace),
+    ("description_term_counts", product_text.description_term_counts),
+    ("description_tfidf", product_text.description_tfidf),
+    ("description_vocabulary", product_text.description_vocabulary),
+    ("similar_products_tfidf_top5", product_text.similar_products_tfidf_top5),
+    ("trip_time_features", trips.trip_time_features),
+    ("dropoff_window_features", trips.dropoff_window_features),
+    ("fare_regression_metrics", trips.fare_regression_metrics),
+    ("judged_pair_euclidean", product_vectors.judged_pair_euclidean),
+    ("product_cosine_all_pairs", product_vectors.product_cosine_all_pairs),
+    ("item_recommend_all", product_vectors.item_recommend_all),
 ])
 def test_against_duckdb(spark, sf01, duck, name, job):
     sql = oracle.ORACLE_SQL[name]

@@ -90,6 +90,177 @@ LEFT JOIN cur a ON a.StockCode = j.StockCode
 LEFT JOIN cur b ON b.StockCode = j.other_code
 """
 
+
+# Unicode whitespace class and the cleaning chain, as DuckDB (RE2) regular expressions.
+_WS = r"\s\x0B\x1C-\x1F\x85\p{Z}"
+
+
+def _clean_sql(src: str, nospace: bool = False) -> str:
+    """SQL expression cleaning the text column ``src`` (newlines, tags, URLs, symbols, whitespace)."""
+    t = f"regexp_replace({src}, '\\n', '', 'g')"
+    t = f"regexp_replace({t}, '<[^>]*>|&quot|&nbsp', '', 'g')"
+    t = ("regexp_replace(" + t + r", '(?:https?://)?[a-zA-Z0-9./?:@_=#\-]+\.[a-zA-Z]{2,6}[a-zA-Z0-9./?:@_=#&\-]*', '', 'g')")
+    t = "regexp_replace(" + t + r", '[^\x{4E00}-\x{9FFF}a-zA-Z\p{Nd}" + _WS + r"+().?^]', ' ', 'g')"
+    if nospace:
+        t = f"regexp_replace({t}, '[{_WS}]+', '', 'g')"
+    else:
+        t = f"regexp_replace({t}, '[{_WS}]{{2,}}', ' ', 'g')"
+        t = f"regexp_replace({t}, '^[{_WS}]+|[{_WS}]+$', '', 'g')"
+    return f"lower({t})"
+
+
+DESCRIPTION_CLEAN_SQL = f"""
+SELECT Description, {_clean_sql('Description')} AS cleaned
+FROM (SELECT DISTINCT Description FROM invoice_lines WHERE Description IS NOT NULL)
+"""
+
+DESCRIPTION_CLEAN_NOSPACE_SQL = f"""
+SELECT Description, {_clean_sql('Description', nospace=True)} AS cleaned
+FROM (SELECT DISTINCT Description FROM invoice_lines WHERE Description IS NOT NULL)
+"""
+
+# Product features as a CTE: last complete line per code, cleaned, split, stop words removed.
+_FEATURES_CTE = f"""
+stop AS (SELECT list(DISTINCT w) AS words FROM (
+  SELECT coalesce(stopword, '') AS w FROM stopword_lines UNION ALL SELECT ' ')),
+last_line AS (
+  SELECT StockCode, Description FROM invoice_lines
+  WHERE InvoiceNo IS NOT NULL AND StockCode IS NOT NULL AND Description IS NOT NULL AND Quantity IS NOT NULL
+    AND InvoiceDate IS NOT NULL AND UnitPrice IS NOT NULL AND CustomerID IS NOT NULL AND Country IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY StockCode ORDER BY source_file DESC, line_no DESC) = 1),
+features AS (
+  SELECT StockCode, Description,
+         list_filter(string_split({_clean_sql('Description')}, ' '), lambda x: NOT list_contains(words, x)) AS tokens
+  FROM last_line, stop),
+terms AS (
+  SELECT StockCode, unnest(regexp_extract_all(lower(array_to_string(tokens, ' ')), '[\\p{{L}}\\p{{N}}_]+')) AS term
+  FROM features),
+counts AS (SELECT StockCode, term, count(*) AS cnt FROM terms GROUP BY ALL),
+dfs AS (SELECT term, count(*) AS df FROM counts GROUP BY term),
+raw AS (
+  SELECT c.StockCode, c.term,
+         c.cnt * (ln((1.0 + (SELECT count(*) FROM features)) / (1.0 + d.df)) + 1.0) AS raw
+  FROM counts c JOIN dfs d USING (term)),
+tfidf AS (SELECT StockCode, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY StockCode)) AS weight FROM raw)
+"""
+
+DESCRIPTION_TERM_COUNTS_SQL = f"""
+WITH {_FEATURES_CTE}
+SELECT StockCode, term, CAST(cnt AS BIGINT) AS count FROM counts
+"""
+
+DESCRIPTION_TFIDF_SQL = f"""
+WITH {_FEATURES_CTE}
+SELECT StockCode, term, weight FROM tfidf
+"""
+
+DESCRIPTION_VOCABULARY_SQL = f"""
+WITH {_FEATURES_CTE},
+toks AS (SELECT StockCode, unnest(tokens) AS token FROM features)
+SELECT token, CAST(count(*) AS BIGINT) AS occurrences, CAST(count(DISTINCT StockCode) AS BIGINT) AS n_products
+FROM toks GROUP BY token HAVING count(*) >= 5
+"""
+
+SIMILAR_PRODUCTS_TFIDF_TOP5_SQL = f"""
+WITH {_FEATURES_CTE},
+pairs AS (
+  SELECT a.StockCode AS stock_code, b.StockCode AS match_code, round(sum(a.weight * b.weight), 6) AS score
+  FROM tfidf a JOIN tfidf b ON a.term = b.term AND a.StockCode <> b.StockCode
+  GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY stock_code ORDER BY score DESC, match_code) AS rank
+  FROM pairs WHERE score > 0)
+SELECT r.stock_code, CAST(r.rank AS INTEGER) AS rank, r.match_code, f.Description AS match_description, r.score
+FROM ranked r JOIN features f ON f.StockCode = r.match_code
+WHERE r.rank <= 5
+"""
+
+TRIP_TIME_FEATURES_SQL = """
+SELECT trip_id, trip_distance, fare_amount, pickup_zip, dropoff_zip, received_at,
+       CAST(isodow(tpep_pickup_datetime AT TIME ZONE 'UTC') - 1 AS INTEGER) AS pickup_dow,
+       CAST(hour(tpep_pickup_datetime AT TIME ZONE 'UTC') AS INTEGER) AS pickup_hour,
+       (epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime)) / 60000000.0 AS trip_duration
+FROM taxi_trips
+"""
+
+DROPOFF_WINDOW_FEATURES_SQL = """
+WITH base AS (
+  SELECT dropoff_zip AS zip, epoch_us(tpep_pickup_datetime) AS us
+  FROM taxi_trips WHERE tpep_pickup_datetime IS NOT NULL),
+w AS (SELECT zip, us - (us % 1800000000) + 1800000000 AS end_us FROM base)
+SELECT zip, make_timestamptz(end_us) AS tpep_pickup_datetime,
+       strftime(make_timestamptz(end_us) AT TIME ZONE 'UTC', '%Y-%m') AS yyyy_mm,
+       CAST(count(*) AS INTEGER) AS count_trips_window_30m_dropoff_zip,
+       CAST(isodow(make_timestamptz(end_us) AT TIME ZONE 'America/New_York') >= 6 AS INTEGER) AS dropoff_is_weekend
+FROM w GROUP BY zip, end_us
+"""
+
+FARE_REGRESSION_METRICS_SQL = """
+WITH r AS (
+  SELECT DISTINCT * FROM fare_scores
+  WHERE prediction IS NOT NULL AND NOT isnan(prediction) AND target IS NOT NULL AND NOT isnan(target)),
+m AS (
+  SELECT model_version,
+    CAST(count(*) AS DOUBLE) AS example_count,
+    sum(target) AS sum_on_target,
+    avg(target) AS mean_on_target,
+    avg(abs(prediction - target)) AS mean_absolute_error,
+    avg((prediction - target) * (prediction - target)) AS mean_squared_error,
+    sqrt(avg((prediction - target) * (prediction - target))) AS root_mean_squared_error,
+    CASE WHEN var_pop(target) <> 0
+         THEN 1 - sum((prediction - target) * (prediction - target)) / (var_pop(target) * count(*)) END AS r2_score,
+    max(abs(prediction - target)) AS max_error,
+    avg(CASE WHEN target <> 0 THEN abs(prediction - target) / abs(target) END) AS mean_absolute_percentage_error,
+    CASE WHEN count(*) FILTER (WHERE prediction = 0) = 0 AND sum(1.0 / prediction) <> 0
+         THEN sum((1.0 / prediction) * (prediction - target) * (prediction - target)) / sum(1.0 / prediction)
+    END AS weighted_mean_squared_error
+  FROM r GROUP BY model_version)
+SELECT model_version,
+       unnest(['example_count', 'sum_on_target', 'mean_on_target', 'mean_absolute_error', 'mean_squared_error',
+               'root_mean_squared_error', 'r2_score', 'max_error', 'mean_absolute_percentage_error',
+               'weighted_mean_squared_error']) AS metric,
+       unnest([example_count, sum_on_target, mean_on_target, mean_absolute_error, mean_squared_error,
+               root_mean_squared_error, r2_score, max_error, mean_absolute_percentage_error,
+               weighted_mean_squared_error]) AS value
+FROM m
+"""
+
+JUDGED_PAIR_EUCLIDEAN_SQL = """
+WITH cur AS (
+  SELECT StockCode, vector FROM product_vectors
+  WHERE model_version = 4 AND vector IS NOT NULL AND len(vector) = 32)
+SELECT j.judgment_id, j.StockCode, j.other_code,
+       CASE WHEN a.vector IS NULL OR b.vector IS NULL THEN NULL
+            WHEN j.StockCode = j.other_code THEN 0.0
+            ELSE round(list_distance(a.vector, b.vector), 6) END AS distance
+FROM match_judgments j
+LEFT JOIN cur a ON a.StockCode = j.StockCode
+LEFT JOIN cur b ON b.StockCode = j.other_code
+"""
+
+PRODUCT_COSINE_ALL_PAIRS_SQL = """
+WITH cur0 AS MATERIALIZED (
+  SELECT StockCode, vector FROM product_vectors
+  WHERE model_version = 4 AND vector IS NOT NULL AND len(vector) = 32),
+cur AS (SELECT StockCode, vector, sqrt(list_dot_product(vector, vector)) AS n FROM cur0)
+SELECT a.StockCode AS left_code, b.StockCode AS right_code,
+       CASE WHEN a.n = 0 OR b.n = 0 THEN 0.0 ELSE round(list_dot_product(a.vector, b.vector) / (a.n * b.n), 6) END AS score
+FROM cur a, cur b
+"""
+
+ITEM_RECOMMEND_ALL_SQL = """
+WITH cur0 AS MATERIALIZED (
+  SELECT StockCode, vector FROM product_vectors
+  WHERE model_version = 4 AND vector IS NOT NULL AND len(vector) = 32),
+cur AS (SELECT StockCode, vector, sqrt(list_dot_product(vector, vector)) AS n FROM cur0),
+q AS (SELECT * FROM cur ORDER BY StockCode LIMIT 1),
+s AS (
+  SELECT c.StockCode,
+         CASE WHEN q.n = 0 OR c.n = 0 THEN 0.0 ELSE round(list_dot_product(q.vector, c.vector) / (q.n * c.n), 6) END AS score
+  FROM cur c, q)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, StockCode) AS INTEGER) AS rank, StockCode, score FROM s
+"""
+
 ORACLE_SQL = {
     "invoice_null_profile": INVOICE_NULL_PROFILE_SQL,
     "stopword_table_ingest": STOPWORD_SET_SQL,
@@ -98,4 +269,16 @@ ORACLE_SQL = {
     "pickup_window_features": PICKUP_WINDOW_FEATURES_SQL,
     "product_holdout_split": PRODUCT_HOLDOUT_SPLIT_SQL,
     "judged_pair_cosine": JUDGED_PAIR_COSINE_SQL,
+    "description_clean": DESCRIPTION_CLEAN_SQL,
+    "description_clean_nospace": DESCRIPTION_CLEAN_NOSPACE_SQL,
+    "description_term_counts": DESCRIPTION_TERM_COUNTS_SQL,
+    "description_tfidf": DESCRIPTION_TFIDF_SQL,
+    "description_vocabulary": DESCRIPTION_VOCABULARY_SQL,
+    "similar_products_tfidf_top5": SIMILAR_PRODUCTS_TFIDF_TOP5_SQL,
+    "trip_time_features": TRIP_TIME_FEATURES_SQL,
+    "dropoff_window_features": DROPOFF_WINDOW_FEATURES_SQL,
+    "fare_regression_metrics": FARE_REGRESSION_METRICS_SQL,
+    "judged_pair_euclidean": JUDGED_PAIR_EUCLIDEAN_SQL,
+    "product_cosine_all_pairs": PRODUCT_COSINE_ALL_PAIRS_SQL,
+    "item_recommend_all": ITEM_RECOMMEND_ALL_SQL,
 }
