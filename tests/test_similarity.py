@@ -112,3 +112,29 @@ def test_ngrams_and_vocabulary(spark):
     assert grams == {("A", "red"): 2, ("A", "mug"): 2, ("A", "red mug"): 2, ("A", "mug red"): 1, ("B", "red"): 1}
     vocab = {r["token"]: (r["occurrences"], r["n_products"]) for r in embed.vocabulary(docs, "id", "tokens", 1).collect()}
     assert vocab == {"red": (3, 2), "mug": (2, 1), "": (1, 1)}
+
+
+def test_ivf_recall_and_completeness(spark):
+    from vecmatch.operators.ann import ivf_cosine_topk
+
+    rnd = np.random.default_rng(0)
+    # made-up clustered vectors: 12 centres with noise, plus an exact duplicate
+    centres = rnd.normal(size=(12, 8))
+    vecs = [centres[i % 12] + 0.3 * rnd.normal(size=8) for i in range(300)]
+    vecs[5] = vecs[4].copy()
+    items = [(f"i{j:03d}", [float(x) for x in v]) for j, v in enumerate(vecs)]
+    df = spark.createDataFrame(items, "id string, vector array<double>")
+    got = ivf_cosine_topk(df, df, "id", k=5, n_probe=3, block_size=64).collect()
+    exact = similarity.dense_topk(df, df, "id", "id", k=5, exclude_self=True).collect()
+    by_q = {}
+    for r in got:
+        by_q.setdefault(r["q0"], set()).add(r["c0"])
+        assert r["q0"] != r["c0"]
+    truth = {}
+    for r in exact:
+        truth.setdefault(r["q0"], set()).add(r["c0"])
+    assert all(len(v) == 5 for v in by_q.values()) and len(by_q) == 300
+    recall = np.mean([len(by_q[q] & truth[q]) / 5 for q in truth])
+    assert recall >= 0.9
+    exact_scores = {(r["q0"], r["c0"]): r["score"] for r in exact}
+    assert all(r["score"] == exact_scores[(r["q0"], r["c0"])] for r in got if (r["q0"], r["c0"]) in exact_scores)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vecmatch.operators import prep
 from vecmatch.operators import text as text_ops
 from vecmatch.plans.catalog import Inputs
-from vecmatch.sources.storage import new_work_dir
+from vecmatch.sources.storage import exists, new_work_dir
 from vecmatch.sources.tables import INVOICE_TEXT_SCHEMA, save_table
 
 
@@ -38,14 +39,19 @@ def invoice_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typed_invoice_tables(lines: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
-    """Write valid typed lines and quarantined lines (with the reason) as two tables."""
-    typed = prep.type_invoice_lines(lines)
-    typed.write.mode("overwrite").parquet(f"{root}/staged")
-    staged = lines.sparkSession.read.parquet(f"{root}/staged")
-    staged.where(F.col("valid")).write.mode("overwrite").parquet(f"{root}/typed")
-    staged.where(~F.col("valid")).write.mode("overwrite").parquet(f"{root}/quarantine")
+    """Write typed lines in one pass, partitioned by validity: ``valid=true`` is the typed table,
+    ``valid=false`` the quarantine (with the reason)."""
+    typed_lines = prep.type_invoice_lines(lines)
+    typed_lines.write.mode("overwrite").partitionBy("valid").parquet(root)
     spark = lines.sparkSession
-    return spark.read.parquet(f"{root}/typed"), spark.read.parquet(f"{root}/quarantine")
+    part_schema = StructType([f for f in typed_lines.schema.fields if f.name != "valid"])
+
+    def part(flag: bool) -> DataFrame:
+        path = f"{root}/valid={'true' if flag else 'false'}"
+        df = spark.read.parquet(path) if exists(spark, path) else spark.createDataFrame([], part_schema)
+        return df.withColumn("valid", F.lit(flag)).select(*typed_lines.columns)
+
+    return part(True), part(False)
 
 
 def invoice_typed_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vecmatch.functions import vectors as V
 from vecmatch.operators import prep
+from vecmatch.operators.ann import ivf_cosine_topk
 from vecmatch.operators.embed import l2_normalize
 from vecmatch.operators.similarity import dense_candidates, dense_topk, rank_within
 from vecmatch.plans.catalog import Inputs, current_vectors, rejected_vectors
@@ -198,7 +199,12 @@ def product_vector_projection_2d(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_similar_products(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Five nearest products by cosine for every product with a non-zero vector."""
-    cur = _current(spark, data_dir).where(V.norm(F.col("vector")) > 0)
-    top = dense_topk(cur, _current(spark, data_dir), "StockCode", "StockCode", metric="cosine", k=k, exclude_self=True)
+    """Approximate five nearest products by cosine for every product with a non-zero vector.
+
+    An inverted-file index (k-means lists, nearest lists probed) narrows the candidates; the
+    returned scores are exact.
+    """
+    cur = _current(spark, data_dir)
+    queries = cur.where(V.norm(F.col("vector")) > 0)
+    top = ivf_cosine_topk(queries, cur, "StockCode", k=k, exclude_self=True)
     return top.select(F.col("q0").alias("StockCode"), "rank", F.col("c0").alias("match_code"), "score")
