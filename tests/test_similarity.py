@@ -138,3 +138,35 @@ def test_ivf_recall_and_completeness(spark):
     assert recall >= 0.9
     exact_scores = {(r["q0"], r["c0"]): r["score"] for r in exact}
     assert all(r["score"] == exact_scores[(r["q0"], r["c0"])] for r in got if (r["q0"], r["c0"]) in exact_scores)
+
+
+def _demo_corpus(spark):
+    stop = spark.createDataFrame([(w,) for w in ["this", "is", "the", "and", " "]], "stopword string")
+    docs = spark.createDataFrame(DEMO, "id int, Description string")
+    raw = docs.withColumn("raw", text_ops.tokens_of(F.col("Description")))
+    return text_ops.remove_stopwords(raw, "raw", "tokens", stop, ["id"]).select("id", "tokens")
+
+
+def test_text_topk_self_never_matches_itself(spark):
+    from vecmatch.operators.textsim import text_topk
+
+    corpus = _demo_corpus(spark)
+    got = {(r["left_id"], r["rank"]): (r["right_id"], r["score"]) for r in text_topk(corpus, None, 0.8, 3).collect()}
+    assert got == {(0, 1): (3, 1.0), (3, 1): (0, 1.0)}
+    allk = text_topk(corpus, None, None, None).collect()
+    assert all(r["left_id"] != r["right_id"] for r in allk) and len(allk) == 12
+
+
+def test_text_pair_scores_modes(spark):
+    from vecmatch.operators.textsim import text_pair_scores
+
+    corpus = _demo_corpus(spark)
+    mutual = {(r[0], r[1]): r[2] for r in text_pair_scores(corpus, None, "cosine", True).collect()}
+    assert len(mutual) == 16 and mutual[(0, 1)] == 0.191307 and mutual[(0, 2)] == 0.0 and mutual[(2, 2)] == 1.0
+    dist = {(r[0], r[1]): r[2] for r in text_pair_scores(corpus, None, "euclidean", True).collect()}
+    assert dist[(0, 3)] == 0.0 and dist[(0, 2)] == round(math.sqrt(2), 6)
+    other = spark.createDataFrame([(0, ["first", "document"]), (1, [""]), (9, ["x"])], "id int, tokens array<string>")
+    paired = {(r[0], r[1]): r[2] for r in text_pair_scores(corpus, other, "cosine", False).collect()}
+    assert set(paired) == {(0, 0), (1, 1)} and paired[(1, 1)] == 0.0
+    with pytest.raises(ValueError):
+        text_pair_scores(corpus, None, "manhattan")

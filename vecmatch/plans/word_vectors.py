@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from vecmatch.functions import text as T
 from vecmatch.functions import vectors as V
 from vecmatch.operators import embed
+from vecmatch.operators.encoder import encoder_embed
 from vecmatch.operators import text as text_ops
 from vecmatch.operators.prep import stamp_predictions
-from vecmatch.operators.similarity import block_pairs, dense_topk, rank_within, sparse_dot
+from vecmatch.operators.similarity import dense_topk
+from vecmatch.operators.textsim import text_pair_scores, text_topk
 from vecmatch.plans.catalog import Inputs
 from vecmatch.sources import model_store
 from vecmatch.sources.storage import new_work_dir
@@ -157,73 +159,57 @@ def word_synonyms(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return top.select(F.col("q0").alias("query_word"), "rank", F.col("c0").alias("word"), F.col("score").alias("similarity"))
 
 
-def _search_tfidf(spark: SparkSession, data_dir: str):
-    """TF-IDF fitted on search texts and product descriptions together."""
+def _search_corpora(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Distinct search texts and product descriptions as ``(id, tokens)`` corpora, same rules."""
     inp = Inputs(spark, data_dir)
-    stop = inp.stopwords()
-    queries = inp.search_requests().select(F.col("query_text").alias("Description")).where(F.col("Description").isNotNull())
-    q_tok = text_ops.description_tokens(queries, stop).select(F.col("Description").alias("query_text"), "tokens")
+    texts = inp.search_requests().select(F.col("query_text").alias("Description")).where(F.col("Description").isNotNull())
+    queries = text_ops.description_tokens(texts, inp.stopwords()).select(F.col("Description").alias("id"), "tokens")
     feats = inp.product_features()
-    docs = q_tok.select(F.concat(F.lit("q:"), "query_text").alias("doc"), "tokens").unionByName(
-        feats.select(F.concat(F.lit("p:"), "StockCode").alias("doc"), F.col("description_preprocessed").alias("tokens"))
-    ).persist()
-    n_docs = docs.count()
-    weights = embed.tfidf(embed.term_counts(docs, "doc", "tokens"), "doc", n_docs)
-    qw = weights.where(F.col("doc").startswith("q:")).select(F.expr("substring(doc, 3)").alias("query_text"), "term", "weight")
-    pw = weights.where(F.col("doc").startswith("p:")).select(F.expr("substring(doc, 3)").alias("StockCode"), "term", "weight")
-    return q_tok.select("query_text"), feats, qw, pw
-
-
-def _all_pair_dots(spark: SparkSession, data_dir: str):
-    queries, feats, qw, pw = _search_tfidf(spark, data_dir)
-    dots = sparse_dot(qw, pw, "query_text", "StockCode")
-    pairs = block_pairs(queries, feats.select("StockCode"), ["query_text"], ["StockCode"])
-    return pairs.join(dots, ["query_text", "StockCode"], "left"), qw, pw, feats
+    products = feats.select(F.col("StockCode").alias("id"), F.col("description_preprocessed").alias("tokens"))
+    return queries, products, feats
 
 
 def search_text_similarity(spark: SparkSession, data_dir: str, metric: str = "cosine") -> DataFrame:
     """TF-IDF cosine of every distinct search text with every product description (zeros included)."""
     if metric != "cosine":
         raise ValueError(f"only the cosine metric is supported here, not {metric!r}")
-    pairs, _, _, _ = _all_pair_dots(spark, data_dir)
-    return pairs.select("query_text", "StockCode", V.round_score(F.coalesce("dot", F.lit(0.0))).alias("score"))
+    queries, products, _ = _search_corpora(spark, data_dir)
+    scores = text_pair_scores(queries, products, "cosine", True)
+    return scores.select(F.col("left_id").alias("query_text"), F.col("right_id").alias("StockCode"), "score")
 
 
 def search_text_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Euclidean distance of the TF-IDF vectors of every search text and product description."""
-    pairs, qw, pw, _ = _all_pair_dots(spark, data_dir)
-    qn = qw.groupBy("query_text").agg(F.sum(F.col("weight") * F.col("weight")).alias("aa"))
-    pn = pw.groupBy("StockCode").agg(F.sum(F.col("weight") * F.col("weight")).alias("bb"))
-    out = pairs.join(qn, "query_text", "left").join(pn, "StockCode", "left")
-    sq = F.coalesce("aa", F.lit(0.0)) + F.coalesce("bb", F.lit(0.0)) - 2 * F.coalesce("dot", F.lit(0.0))
-    return out.select("query_text", "StockCode", V.round_score(F.sqrt(F.greatest(sq, F.lit(0.0)))).alias("distance"))
+    queries, products, _ = _search_corpora(spark, data_dir)
+    scores = text_pair_scores(queries, products, "euclidean", True)
+    return scores.select(F.col("left_id").alias("query_text"), F.col("right_id").alias("StockCode"),
+                         F.col("score").alias("distance"))
 
 
 def search_topk_products(spark: SparkSession, data_dir: str, threshold: float | None = 0.8, topn: int | None = 3) -> DataFrame:
     """Best products by TF-IDF cosine for each search text, above a threshold."""
-    if threshold is None or threshold <= 0:
-        scores = search_text_similarity(spark, data_dir)
-        feats = Inputs(spark, data_dir).product_features()
-    else:
-        queries, feats, qw, pw = _search_tfidf(spark, data_dir)
-        scores = sparse_dot(qw, pw, "query_text", "StockCode").select(
-            "query_text", "StockCode", V.round_score(F.col("dot")).alias("score")
-        )
-    if threshold is not None:
-        scores = scores.where(F.col("score") >= threshold)
-    ranked = rank_within(scores, ["query_text"], "score", ["StockCode"], True, topn)
-    return ranked.join(feats.select("StockCode", F.col("Description").alias("match_text")), "StockCode", "left").select(
-        "query_text", "rank", "StockCode", "match_text", "score"
-    )
+    queries, products, feats = _search_corpora(spark, data_dir)
+    top = text_topk(queries, products, threshold, topn)
+    return top.join(feats.select(F.col("StockCode").alias("right_id"), F.col("Description").alias("match_text")),
+                    "right_id", "left").select(
+        F.col("left_id").alias("query_text"), "rank", F.col("right_id").alias("StockCode"), "match_text", "score")
 
 
 def embed_texts(docs: DataFrame, id_col: str, tokens_col: str, method: str, word_vectors: DataFrame | None = None,
-                unk_word: str = "unk") -> DataFrame:
-    """Embed a token-list corpus by ``method``.
+                unk_word: str = "unk", text_col: str | None = None, encoder_factory=None,
+                encoder_mode: str = "cls") -> DataFrame:
+    """Embed a corpus by ``method``.
 
     ``bow`` and ``tfidf`` return the long table ``(id, term, weight)``; ``word_vectors``
-    returns ``(id, vector)``, the mean of known word vectors with the ``unk`` fallback.
+    returns ``(id, vector)``, the mean of known word vectors with the ``unk`` fallback;
+    ``encoder`` returns ``(id, vector)`` from a caller-supplied transformer encoder applied to
+    the cleaned ``text_col`` (see :mod:`vecmatch.operators.encoder`).
     """
+    if method == "encoder":
+        if encoder_factory is None or text_col is None:
+            raise ValueError("the encoder method needs text_col and encoder_factory")
+        cleaned = docs.select(id_col, T.clean_text(F.col(text_col)).alias("_text"))
+        return encoder_embed(cleaned, id_col, "_text", encoder_factory, encoder_mode)
     if method == "bow":
         return embed.term_counts(docs, id_col, tokens_col).select(id_col, "term", F.col("count").cast("double").alias("weight"))
     if method == "tfidf":
@@ -237,7 +223,7 @@ def embed_texts(docs: DataFrame, id_col: str, tokens_col: str, method: str, word
         pooled = embed.pooled_word_vectors(docs, [id_col], tokens_col, word_vectors, dim, "known")
         fallback = F.array(*[F.lit(float(x)) for x in unk[0]]) if unk else V.zeros(dim)
         return pooled.select(id_col, F.coalesce("vector", fallback).alias("vector"))
-    raise ValueError(f"unknown embedding method {method!r}; expected bow, tfidf or word_vectors")
+    raise ValueError(f"unknown embedding method {method!r}; expected bow, tfidf, word_vectors or encoder")
 
 
 def text_embedding_dispatch(spark: SparkSession, data_dir: str, method: str = "word_vectors") -> DataFrame:
