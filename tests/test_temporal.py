@@ -86,3 +86,23 @@ def test_trip_time_features_utc(spark):
     r = TP.trip_time_features(df).first()
     assert (r["pickup_dow"], r["pickup_hour"], r["trip_duration"]) == (6, 6, -3.0)
     assert "tpep_pickup_datetime" not in TP.trip_time_features(df).columns
+
+
+def test_dedup_keep_last_and_lookups(spark):
+    from vecmatch.operators.prep import dedup_keep_last
+    from vecmatch.sources.feature_lookup import FeatureLookup, create_training_set
+
+    t0 = dt.datetime(2024, 1, 1)
+    ev = spark.createDataFrame(
+        [(1, 10, t0, 1.0), (2, 10, t0, 2.0), (3, 10, t0 - dt.timedelta(hours=1), 9.0), (4, 11, t0, 5.0)],
+        "event_id int, user_id int, ts timestamp, value double")
+    last = {r["user_id"]: (r["event_id"], r["value"]) for r in dedup_keep_last(ev, ["user_id"], ["ts", "event_id"]).collect()}
+    assert last == {10: (2, 2.0), 11: (4, 5.0)}
+
+    rows = spark.createDataFrame([(10, t0), (12, t0)], "user_id int, at timestamp")
+    feats = spark.createDataFrame([(10, 3.5, t0 - dt.timedelta(minutes=5)), (10, 7.0, t0 + dt.timedelta(minutes=5))],
+                                  "user_id int, f double, ts timestamp")
+    plain = create_training_set(rows, [FeatureLookup(feats.dropDuplicates(["user_id"]).select("user_id", "f"), ["f"], "user_id")])
+    assert {r["user_id"] for r in plain.collect()} == {10, 12}
+    asof = create_training_set(rows, [FeatureLookup(feats, ["f"], "user_id", timestamp_key="at", table_timestamp="ts")])
+    assert {r["user_id"]: r["f"] for r in asof.collect()} == {10: 3.5, 12: None}

@@ -120,3 +120,14 @@ def stamp_predictions(df: DataFrame, model_version: int, inference_time: str) ->
         "model_version": F.lit(model_version).cast("int"),
         "inference_timestamp": F.date_trunc("second", F.to_timestamp(F.lit(inference_time))),
     })
+
+
+def dedup_keep_last(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
+    """The last row per ``key`` in ``order`` (ties: any one of the tied rows).
+
+    A partial ``max_by`` aggregate: a key holding a large share of rows is reduced map-side
+    before the shuffle, unlike a window over the key.
+    """
+    rest = [c for c in df.columns if c not in key]
+    picked = df.groupBy(*key).agg(F.max_by(F.struct(*rest), F.struct(*order)).alias("_last"))
+    return picked.select(*key, *[F.col(f"_last.{c}").alias(c) for c in rest]).select(*df.columns)

@@ -15,6 +15,7 @@ from vecmatch.operators.similarity import dense_topk
 from vecmatch.operators.textsim import text_pair_scores, text_topk
 from vecmatch.plans.catalog import Inputs
 from vecmatch.sources import model_store
+from vecmatch.sources.feature_lookup import FeatureLookup, create_training_set
 from vecmatch.sources.storage import new_work_dir
 from vecmatch.sources.tables import save_table
 from vecmatch.sources.word_vectors import parse_word_vectors, word_vector_lines, write_word_vector_file
@@ -68,7 +69,7 @@ def _inference_rows(spark: SparkSession, data_dir: str, vectors: DataFrame, dim:
     inp = Inputs(spark, data_dir)
     keys = text_ops.complete_lines(inp.invoice_lines()).select("StockCode").distinct()
     feats = inp.product_features().select("StockCode", "description_preprocessed")
-    rows = keys.join(feats, "StockCode", "left").withColumn(
+    rows = create_training_set(keys, [FeatureLookup(feats, ["description_preprocessed"], "StockCode")]).withColumn(
         "description_preprocessed", F.coalesce("description_preprocessed", F.array().cast("array<string>"))
     )
     pooled = embed.pooled_word_vectors(rows, ["StockCode"], "description_preprocessed", vectors, dim, "known")
