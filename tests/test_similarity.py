@@ -170,3 +170,47 @@ def test_text_pair_scores_modes(spark):
     assert set(paired) == {(0, 0), (1, 1)} and paired[(1, 1)] == 0.0
     with pytest.raises(ValueError):
         text_pair_scores(corpus, None, "manhattan")
+
+
+def test_minhash_near_duplicates_against_brute_force(spark):
+    from itertools import combinations
+
+    from vecmatch.operators.lsh import near_duplicate_sets
+
+    rnd = random.Random(9)
+    vocab = [f"w{i}" for i in range(30)]
+    docs = []
+    for d in range(60):
+        base = rnd.sample(vocab, 6)
+        docs.append((f"d{d:02d}", base))
+        if d % 3 == 0:  # a near copy: one word swapped, plus repeats
+            docs.append((f"e{d:02d}", base[:5] + [rnd.choice(vocab)] + base[:2]))
+        if d % 10 == 0:  # an exact copy in another order
+            docs.append((f"f{d:02d}", list(reversed(base))))
+    docs.append(("z00", []))
+    docs.append(("z01", []))
+    df = spark.createDataFrame(docs, "id string, tokens array<string>")
+    got = {(r[0], r[1]): r[2] for r in near_duplicate_sets(df, "id", "tokens", 0.8).collect()}
+    want = {}
+    for (a, ta), (b, tb) in combinations(sorted(docs), 2):
+        sa, sb = set(ta), set(tb)
+        j = len(sa & sb) / len(sa | sb) if sa | sb else 0.0
+        if j >= 0.8:
+            want[(a, b)] = round(j, 6)
+    assert all(want.get(k) == v for k, v in got.items())  # nothing below the threshold, exact values
+    assert len(set(got) & set(want)) >= 0.95 * len(want) and want
+
+
+def test_duplicate_description_groups(spark, tmp_path):
+    from vecmatch.plans import product_text
+    from vecmatch.operators import text as text_ops
+
+    cols = text_ops.INVOICE_CSV_COLUMNS + ["source_file", "line_no"]
+    # made-up invoice lines: A and B share a description, C differs only in word order
+    rows = [(str(i), code, desc, "1", "1/2/23 9:00", "1.0", "7", "UK", "f1", i)
+            for i, (code, desc) in enumerate([("A", "RED MUG"), ("B", "red  mug"), ("C", "MUG RED"), ("D", "RED MUG ")])]
+    lines = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols[:-1]) + ", line_no bigint")
+    lines.write.parquet(str(tmp_path / "invoice_lines.parquet"))
+    spark.createDataFrame([("the",)], "stopword string").write.parquet(str(tmp_path / "stopword_lines.parquet"))
+    got = [(r["tokens"], r["codes"], r["n_codes"]) for r in product_text.duplicate_description_products(spark, str(tmp_path)).collect()]
+    assert got == [(["red", "mug"], ["A", "B", "D"], 3)]

@@ -11,6 +11,8 @@ from pyspark.ml.feature import HashingTF, MinHashLSH
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vecmatch.sources.storage import shared_root
+
 
 def exact_jaccard(a, b):
     inter = F.size(F.array_intersect(a, b))
@@ -34,6 +36,10 @@ def near_duplicate_sets(
     """
     sets = docs.select(id_col, F.array_sort(F.array_distinct(tokens_col)).alias("set")).where(F.size("set") > 0)
     groups = sets.groupBy("set").agg(F.collect_list(id_col).alias("ids")).withColumn("gid", F.xxhash64("set"))
+    # hashing requires a non-empty set; the checkpoint keeps the optimizer from evaluating the
+    # hash before the emptiness filter
+    shared_root(docs.sparkSession)
+    groups = groups.checkpoint(eager=True)
     vec = HashingTF(inputCol="set", outputCol="features", numFeatures=num_features, binary=True).transform(groups)
     model = MinHashLSH(inputCol="features", outputCol="hashes", numHashTables=num_tables, seed=seed).fit(vec)
     cand = model.approxSimilarityJoin(vec, vec, 1.0 - threshold + 1e-9, distCol="_d").select(
