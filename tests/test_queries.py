@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from reference_rules import py_clean
 
-from vecmatch.plans import invoices, oracle, product_text, product_vectors, trips
+from vecmatch.plans import feature_jobs, invoices, oracle, product_text, product_vectors, trips
 
 TABLES = ["invoice_lines", "taxi_trips", "fare_scores", "product_vectors", "search_requests",
           "match_judgments", "stopword_lines", "vector_file_lines"]
@@ -56,6 +56,15 @@ def _bag(rows):
     ("judged_pair_euclidean", product_vectors.judged_pair_euclidean),
     ("product_cosine_all_pairs", product_vectors.product_cosine_all_pairs),
     ("item_recommend_all", product_vectors.item_recommend_all),
+    ("trip_pickup_feature_asof", trips.trip_pickup_feature_asof),
+    ("pickup_feature_job", feature_jobs.pickup_feature_job),
+    ("dropoff_feature_job", feature_jobs.dropoff_feature_job),
+    ("trip_feature_training_set", trips.trip_feature_training_set),
+    ("product_euclidean_all_pairs", product_vectors.product_euclidean_all_pairs),
+    ("product_index_search", product_vectors.product_index_search),
+    ("product_index_search_l2", product_vectors.product_index_search_l2),
+    ("product_vector_recommend", product_vectors.product_vector_recommend),
+    ("description_near_duplicates", product_text.description_near_duplicates),
 ])
 def test_against_duckdb(spark, sf01, duck, name, job):
     sql = oracle.ORACLE_SQL[name]

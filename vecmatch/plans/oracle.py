@@ -261,6 +261,131 @@ s AS (
 SELECT CAST(row_number() OVER (ORDER BY score DESC, StockCode) AS INTEGER) AS rank, StockCode, score FROM s
 """
 
+
+# Pickup window features (all rows) as a CTE, reused by the as-of and job statements.
+_PICKUP_CTE = """
+pw_base AS (SELECT pickup_zip AS zip, fare_amount, epoch_us(tpep_pickup_datetime) AS us
+            FROM taxi_trips WHERE tpep_pickup_datetime IS NOT NULL),
+pw_ends AS (SELECT zip, fare_amount, (us - (us % 900000000) + 900000000 * (k + 1)) AS end_us
+            FROM pw_base, range(0, 4) r(k)),
+pickup AS (
+  SELECT zip, make_timestamptz(end_us) AS window_end,
+         strftime(make_timestamptz(end_us) AT TIME ZONE 'UTC', '%Y-%m') AS yyyy_mm,
+         CAST(avg(CASE WHEN NOT isnan(fare_amount) THEN fare_amount END) AS FLOAT) AS mean_fare_window_1h_pickup_zip,
+         CAST(count(*) AS INTEGER) AS count_trips_window_1h_pickup_zip
+  FROM pw_ends GROUP BY zip, end_us)
+"""
+
+TRIP_PICKUP_FEATURE_ASOF_SQL = f"""
+WITH {_PICKUP_CTE}
+SELECT t.trip_id, t.tpep_pickup_datetime, t.tpep_dropoff_datetime, t.trip_distance, t.fare_amount,
+       t.pickup_zip, t.dropoff_zip, t.received_at, p.window_end AS feature_ts,
+       p.mean_fare_window_1h_pickup_zip, p.count_trips_window_1h_pickup_zip
+FROM taxi_trips t ASOF LEFT JOIN pickup p
+  ON t.pickup_zip = p.zip AND t.tpep_pickup_datetime >= p.window_end
+"""
+
+PICKUP_FEATURE_JOB_SQL = f"""
+WITH {_PICKUP_CTE}
+SELECT zip, window_end AS tpep_pickup_datetime, yyyy_mm, mean_fare_window_1h_pickup_zip,
+       count_trips_window_1h_pickup_zip
+FROM pickup WHERE zip IS NOT NULL
+"""
+
+DROPOFF_FEATURE_JOB_SQL = DROPOFF_WINDOW_FEATURES_SQL.replace("FROM w GROUP BY zip, end_us",
+                                                              "FROM w WHERE zip IS NOT NULL GROUP BY zip, end_us")
+
+TRIP_FEATURE_TRAINING_SET_SQL = f"""
+WITH {_PICKUP_CTE},
+valid AS ({VALID_TRIPS_SQL}),
+keyed AS (
+  SELECT trip_id, trip_distance, pickup_zip, dropoff_zip, fare_amount,
+         make_timestamptz(CASE WHEN epoch_us(tpep_pickup_datetime) % 900000000 = 0 THEN epoch_us(tpep_pickup_datetime)
+              ELSE epoch_us(tpep_pickup_datetime) - epoch_us(tpep_pickup_datetime) % 900000000 + 900000000 END) AS pickup_key,
+         make_timestamptz(CASE WHEN epoch_us(tpep_dropoff_datetime) % 1800000000 = 0 THEN epoch_us(tpep_dropoff_datetime)
+              ELSE epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_dropoff_datetime) % 1800000000 + 1800000000 END) AS dropoff_key
+  FROM valid),
+dw AS (SELECT dropoff_zip AS zip, epoch_us(tpep_dropoff_datetime) AS us FROM taxi_trips WHERE tpep_dropoff_datetime IS NOT NULL),
+dropoff AS (
+  SELECT zip, make_timestamptz(us - (us % 1800000000) + 1800000000) AS window_end,
+         CAST(count(*) AS INTEGER) AS count_trips_window_30m_dropoff_zip,
+         CAST(isodow(make_timestamptz(us - (us % 1800000000) + 1800000000) AT TIME ZONE 'America/New_York') >= 6 AS INTEGER)
+           AS dropoff_is_weekend
+  FROM dw GROUP BY zip, us - (us % 1800000000) + 1800000000)
+SELECT k.trip_id, k.trip_distance, k.pickup_zip, k.dropoff_zip, k.pickup_key, k.dropoff_key,
+       p.mean_fare_window_1h_pickup_zip, p.count_trips_window_1h_pickup_zip,
+       d.count_trips_window_30m_dropoff_zip, d.dropoff_is_weekend, k.fare_amount
+FROM keyed k
+LEFT JOIN pickup p ON p.zip = k.pickup_zip AND p.window_end = k.pickup_key
+LEFT JOIN dropoff d ON d.zip = k.dropoff_zip AND d.window_end = k.dropoff_key
+"""
+
+_CURRENT_VECTORS_CTE = """
+cur0 AS MATERIALIZED (
+  SELECT StockCode, vector FROM product_vectors
+  WHERE model_version = 4 AND vector IS NOT NULL AND len(vector) = 32),
+cur AS (SELECT StockCode, vector, sqrt(list_dot_product(vector, vector)) AS n FROM cur0)
+"""
+
+PRODUCT_EUCLIDEAN_ALL_PAIRS_SQL = f"""
+WITH {_CURRENT_VECTORS_CTE}
+SELECT a.StockCode AS left_code, b.StockCode AS right_code, round(list_distance(a.vector, b.vector), 6) AS distance
+FROM cur a, cur b
+"""
+
+_INDEX_QUERY_CTE = f"""
+{_CURRENT_VECTORS_CTE},
+q AS (SELECT * FROM cur WHERE StockCode IN (SELECT StockCode FROM match_judgments))
+"""
+
+PRODUCT_INDEX_SEARCH_SQL = f"""
+WITH {_INDEX_QUERY_CTE},
+s AS (
+  SELECT q.StockCode AS query_code, c.StockCode AS match_code,
+         CASE WHEN q.n = 0 OR c.n = 0 THEN 0.0
+              ELSE round(list_dot_product(q.vector, c.vector) / (q.n * c.n), 6) END AS score
+  FROM q, cur c),
+r AS (SELECT *, row_number() OVER (PARTITION BY query_code ORDER BY score DESC, match_code) AS rank FROM s WHERE score >= 0.8)
+SELECT query_code, CAST(rank AS INTEGER) AS rank, match_code, score FROM r WHERE rank <= 3
+"""
+
+PRODUCT_INDEX_SEARCH_L2_SQL = f"""
+WITH {_INDEX_QUERY_CTE},
+s AS (
+  SELECT q.StockCode AS query_code, c.StockCode AS match_code,
+         round(list_sum(list_transform(list_zip(q.vector, c.vector), lambda p: (p[1] - p[2]) * (p[1] - p[2]))), 6) AS score
+  FROM q, cur c),
+r AS (SELECT *, row_number() OVER (PARTITION BY query_code ORDER BY score, match_code) AS rank FROM s WHERE score <= 0.8)
+SELECT query_code, CAST(rank AS INTEGER) AS rank, match_code, score FROM r WHERE rank <= 3
+"""
+
+PRODUCT_VECTOR_RECOMMEND_SQL = f"""
+WITH {_CURRENT_VECTORS_CTE}, {_FEATURES_CTE},
+s AS (
+  SELECT a.StockCode, b.StockCode AS match_code,
+         CASE WHEN a.n = 0 OR b.n = 0 THEN 0.0
+              ELSE round(list_dot_product(a.vector, b.vector) / (a.n * b.n), 6) END AS score
+  FROM cur a, cur b),
+r AS (SELECT *, row_number() OVER (PARTITION BY StockCode ORDER BY score DESC, match_code) AS rn FROM s)
+SELECT r.StockCode, CAST(r.rn - 1 AS INTEGER) AS rank, r.match_code, f.Description AS description, r.score
+FROM r LEFT JOIN features f ON f.StockCode = r.match_code
+WHERE r.rn BETWEEN 2 AND 6
+"""
+
+DESCRIPTION_NEAR_DUPLICATES_SQL = f"""
+WITH {_FEATURES_CTE},
+pairs AS (
+  SELECT a.StockCode, b.StockCode AS match_code, round(sum(a.weight * b.weight), 6) AS score
+  FROM tfidf a JOIN tfidf b ON a.term = b.term AND a.StockCode <> b.StockCode
+  GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY StockCode ORDER BY score DESC, match_code) AS rank
+  FROM pairs WHERE score >= 0.8)
+SELECT r.StockCode, CAST(r.rank AS INTEGER) AS rank, r.match_code, f.Description AS match_text, r.score
+FROM ranked r JOIN features f ON f.StockCode = r.match_code
+WHERE r.rank <= 3
+"""
+
 ORACLE_SQL = {
     "invoice_null_profile": INVOICE_NULL_PROFILE_SQL,
     "stopword_table_ingest": STOPWORD_SET_SQL,
@@ -281,4 +406,13 @@ ORACLE_SQL = {
     "judged_pair_euclidean": JUDGED_PAIR_EUCLIDEAN_SQL,
     "product_cosine_all_pairs": PRODUCT_COSINE_ALL_PAIRS_SQL,
     "item_recommend_all": ITEM_RECOMMEND_ALL_SQL,
+    "trip_pickup_feature_asof": TRIP_PICKUP_FEATURE_ASOF_SQL,
+    "pickup_feature_job": PICKUP_FEATURE_JOB_SQL,
+    "dropoff_feature_job": DROPOFF_FEATURE_JOB_SQL,
+    "trip_feature_training_set": TRIP_FEATURE_TRAINING_SET_SQL,
+    "product_euclidean_all_pairs": PRODUCT_EUCLIDEAN_ALL_PAIRS_SQL,
+    "product_index_search": PRODUCT_INDEX_SEARCH_SQL,
+    "product_index_search_l2": PRODUCT_INDEX_SEARCH_L2_SQL,
+    "product_vector_recommend": PRODUCT_VECTOR_RECOMMEND_SQL,
+    "description_near_duplicates": DESCRIPTION_NEAR_DUPLICATES_SQL,
 }
