@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from reference_rules import py_clean
 
-from vecmatch.plans import feature_jobs, invoices, oracle, product_text, product_vectors, trips
+from vecmatch.plans import feature_jobs, invoices, oracle, product_text, product_vectors, trips, word_vectors
 
 TABLES = ["invoice_lines", "taxi_trips", "fare_scores", "product_vectors", "search_requests",
           "match_judgments", "stopword_lines", "vector_file_lines"]
@@ -65,6 +65,11 @@ def _bag(rows):
     ("product_index_search_l2", product_vectors.product_index_search_l2),
     ("product_vector_recommend", product_vectors.product_vector_recommend),
     ("description_near_duplicates", product_text.description_near_duplicates),
+    ("search_text_similarity", word_vectors.search_text_similarity),
+    ("search_text_distance", word_vectors.search_text_distance),
+    ("search_topk_products", word_vectors.search_topk_products),
+    ("invoice_typed_validation", invoices.invoice_typed_validation),
+    ("match_classifier_metrics", trips.match_classifier_metrics),
 ])
 def test_against_duckdb(spark, sf01, duck, name, job):
     sql = oracle.ORACLE_SQL[name]

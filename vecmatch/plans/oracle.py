@@ -386,6 +386,124 @@ FROM ranked r JOIN features f ON f.StockCode = r.match_code
 WHERE r.rank <= 3
 """
 
+
+# Search texts and product descriptions with one TF-IDF model fitted on both.
+_SEARCH_CTE = f"""
+{_FEATURES_CTE},
+qtexts AS (SELECT DISTINCT query_text FROM search_requests WHERE query_text IS NOT NULL),
+qtok AS (
+  SELECT query_text,
+         list_filter(string_split({_clean_sql('query_text')}, ' '), lambda x: NOT list_contains(words, x)) AS tokens
+  FROM qtexts, stop),
+sdocs AS (
+  SELECT 0 AS side, query_text AS id, tokens FROM qtok
+  UNION ALL SELECT 1 AS side, StockCode AS id, tokens FROM features),
+sterms AS (
+  SELECT side, id, unnest(regexp_extract_all(lower(array_to_string(tokens, ' ')), '[\\p{{L}}\\p{{N}}_]+')) AS term
+  FROM sdocs),
+scounts AS (SELECT side, id, term, count(*) AS cnt FROM sterms GROUP BY ALL),
+sdfs AS (SELECT term, count(*) AS df FROM scounts GROUP BY term),
+sraw AS (
+  SELECT c.side, c.id, c.term,
+         c.cnt * (ln((1.0 + (SELECT count(*) FROM sdocs)) / (1.0 + d.df)) + 1.0) AS raw
+  FROM scounts c JOIN sdfs d USING (term)),
+sw AS (SELECT side, id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY side, id)) AS weight FROM sraw),
+sdots AS (
+  SELECT a.id AS query_text, b.id AS StockCode, sum(a.weight * b.weight) AS dot
+  FROM sw a JOIN sw b ON a.term = b.term AND a.side = 0 AND b.side = 1 GROUP BY ALL),
+snorms AS (SELECT side, id, sum(weight * weight) AS nn FROM sw GROUP BY ALL),
+sall AS (
+  SELECT q.query_text, f.StockCode, coalesce(d.dot, 0.0) AS dot,
+         coalesce(qa.nn, 0.0) AS aa, coalesce(pb.nn, 0.0) AS bb
+  FROM qtok q CROSS JOIN features f
+  LEFT JOIN sdots d ON d.query_text = q.query_text AND d.StockCode = f.StockCode
+  LEFT JOIN snorms qa ON qa.side = 0 AND qa.id = q.query_text
+  LEFT JOIN snorms pb ON pb.side = 1 AND pb.id = f.StockCode)
+"""
+
+SEARCH_TEXT_SIMILARITY_SQL = f"""
+WITH {_SEARCH_CTE}
+SELECT query_text, StockCode, round(dot, 6) AS score FROM sall
+"""
+
+SEARCH_TEXT_DISTANCE_SQL = f"""
+WITH {_SEARCH_CTE}
+SELECT query_text, StockCode, round(sqrt(greatest(aa + bb - 2 * dot, 0.0)), 6) AS distance FROM sall
+"""
+
+SEARCH_TOPK_PRODUCTS_SQL = f"""
+WITH {_SEARCH_CTE},
+r AS (
+  SELECT query_text, StockCode, round(dot, 6) AS score,
+         row_number() OVER (PARTITION BY query_text ORDER BY round(dot, 6) DESC, StockCode) AS rank
+  FROM sall WHERE round(dot, 6) >= 0.8)
+SELECT r.query_text, CAST(r.rank AS INTEGER) AS rank, r.StockCode, f.Description AS match_text, r.score
+FROM r JOIN features f USING (StockCode) WHERE r.rank <= 3
+"""
+
+INVOICE_TYPED_VALIDATION_SQL = r"""
+WITH one AS (SELECT DISTINCT * FROM invoice_lines),
+typed AS (
+  SELECT source_file, line_no, InvoiceNo, StockCode, Description,
+         CASE WHEN regexp_full_match(Quantity, '-?[0-9]+') THEN TRY_CAST(Quantity AS BIGINT) END AS quantity,
+         CASE WHEN regexp_full_match(UnitPrice, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(UnitPrice AS DECIMAL(12, 2)) END
+           AS unit_price,
+         try_strptime(InvoiceDate, '%m/%d/%y %H:%M') AS invoice_ts,
+         CustomerID, Country, coalesce(starts_with(InvoiceNo, 'C'), false) AS is_cancellation
+  FROM one)
+SELECT *, (quantity IS NOT NULL AND unit_price IS NOT NULL AND invoice_ts IS NOT NULL) AS valid,
+       CASE WHEN quantity IS NULL THEN 'Quantity' WHEN unit_price IS NULL THEN 'UnitPrice'
+            WHEN invoice_ts IS NULL THEN 'InvoiceDate' END AS reason
+FROM typed
+"""
+
+MATCH_CLASSIFIER_METRICS_SQL = """
+WITH r AS (SELECT model_version, label, predicted_prob AS p FROM match_judgments WHERE label IS NOT NULL),
+c AS (
+  SELECT model_version,
+         CAST(count(*) FILTER (WHERE p >= 0.5 AND label = 1) AS DOUBLE) AS tp,
+         CAST(count(*) FILTER (WHERE p >= 0.5 AND label = 0) AS DOUBLE) AS fp,
+         CAST(count(*) FILTER (WHERE p < 0.5 AND label = 0) AS DOUBLE) AS tn,
+         CAST(count(*) FILTER (WHERE p < 0.5 AND label = 1) AS DOUBLE) AS fn,
+         CAST(count(*) AS DOUBLE) AS n,
+         avg(CASE WHEN label = 1 THEN -ln(least(greatest(p, 1e-15), 1 - 1e-15))
+                  ELSE -ln(1 - least(greatest(p, 1e-15), 1 - 1e-15)) END) AS log_loss
+  FROM r GROUP BY model_version),
+pos AS (SELECT model_version, p FROM r WHERE label = 1),
+neg AS (SELECT model_version, p FROM r WHERE label = 0),
+auc AS (
+  SELECT pos.model_version,
+         avg(CASE WHEN pos.p > neg.p THEN 1.0 WHEN pos.p = neg.p THEN 0.5 ELSE 0.0 END) AS roc_auc
+  FROM pos JOIN neg USING (model_version) GROUP BY pos.model_version),
+thr AS (SELECT DISTINCT model_version, p AS t FROM r),
+curve AS (
+  SELECT thr.model_version, thr.t,
+         count(*) FILTER (WHERE r.p >= thr.t AND r.label = 1) AS tp_at,
+         count(*) FILTER (WHERE r.p >= thr.t) AS n_at
+  FROM thr JOIN r USING (model_version) GROUP BY ALL),
+steps AS (
+  SELECT model_version, t, tp_at, n_at,
+         tp_at - coalesce(lag(tp_at) OVER (PARTITION BY model_version ORDER BY t DESC), 0) AS new_tp
+  FROM curve),
+ap AS (
+  SELECT s.model_version,
+         sum(s.new_tp * 1.0 / (SELECT count(*) FROM pos WHERE pos.model_version = s.model_version) * s.tp_at / s.n_at) AS pr_auc
+  FROM steps s GROUP BY s.model_version),
+m AS (
+  SELECT c.model_version, tp, fp, tn, fn, n,
+         CASE WHEN n <> 0 THEN (tp + tn) / n END AS accuracy,
+         CASE WHEN tp + fp <> 0 THEN tp / (tp + fp) END AS precision,
+         CASE WHEN tp + fn <> 0 THEN tp / (tp + fn) END AS recall,
+         CASE WHEN 2 * tp + fp + fn <> 0 THEN 2 * tp / (2 * tp + fp + fn) END AS f1,
+         log_loss, auc.roc_auc, ap.pr_auc
+  FROM c LEFT JOIN auc USING (model_version) LEFT JOIN ap USING (model_version))
+SELECT model_version,
+       unnest(['true_positives', 'false_positives', 'true_negatives', 'false_negatives', 'example_count', 'accuracy',
+               'precision', 'recall', 'f1', 'log_loss', 'roc_auc', 'pr_auc']) AS metric,
+       unnest([tp, fp, tn, fn, n, accuracy, precision, recall, f1, log_loss, roc_auc, pr_auc]) AS value
+FROM m
+"""
+
 ORACLE_SQL = {
     "invoice_null_profile": INVOICE_NULL_PROFILE_SQL,
     "stopword_table_ingest": STOPWORD_SET_SQL,
@@ -415,4 +533,9 @@ ORACLE_SQL = {
     "product_index_search_l2": PRODUCT_INDEX_SEARCH_L2_SQL,
     "product_vector_recommend": PRODUCT_VECTOR_RECOMMEND_SQL,
     "description_near_duplicates": DESCRIPTION_NEAR_DUPLICATES_SQL,
+    "search_text_similarity": SEARCH_TEXT_SIMILARITY_SQL,
+    "search_text_distance": SEARCH_TEXT_DISTANCE_SQL,
+    "search_topk_products": SEARCH_TOPK_PRODUCTS_SQL,
+    "invoice_typed_validation": INVOICE_TYPED_VALIDATION_SQL,
+    "match_classifier_metrics": MATCH_CLASSIFIER_METRICS_SQL,
 }
