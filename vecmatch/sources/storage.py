@@ -54,13 +54,29 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_small_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write one line of text as a single-file folder through Spark's committer."""
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    """Write a small text file through the Hadoop FileSystem API (temporary file, then rename)."""
+    jvm = spark.sparkContext._jvm
+    fs, target = _fs(spark, path)
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.tmp-{uuid.uuid4().hex[:8]}")
+    out = fs.create(tmp, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if fs.exists(target):
+        fs.delete(target, True)
+    if not fs.rename(tmp, target):
+        raise OSError(f"could not move {tmp} to {path}")
 
 
 def read_small_text(spark: SparkSession, path: str) -> str | None:
-    """Read back what :func:`write_small_text` wrote, or ``None`` if absent."""
-    if not exists(spark, path + "/_SUCCESS"):
+    """Read a small text file written by :func:`write_small_text`, or ``None`` if absent."""
+    jvm = spark.sparkContext._jvm
+    fs, target = _fs(spark, path)
+    if not fs.exists(target) or fs.getFileStatus(target).isDirectory():
         return None
-    rows = spark.read.text(path).collect()
-    return rows[0][0] if rows else None
+    stream = fs.open(target)
+    try:
+        return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
