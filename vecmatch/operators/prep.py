@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vecmatch.functions.timeutil import parse_invoice_time
@@ -131,3 +131,39 @@ def dedup_keep_last(df: DataFrame, key: list[str], order: list[str]) -> DataFram
     rest = [c for c in df.columns if c not in key]
     picked = df.groupBy(*key).agg(F.max_by(F.struct(*rest), F.struct(*order)).alias("_last"))
     return picked.select(*key, *[F.col(f"_last.{c}").alias(c) for c in rest]).select(*df.columns)
+
+
+PURCHASE_ORDER = ["invoice_ts", "InvoiceNo", "StockCode", "source_file", "line_no"]
+
+
+def distinct_purchases(lines: DataFrame) -> DataFrame:
+    """Purchase lines, each (source_file, line_no) once."""
+    return purchase_lines(lines).dropDuplicates(["source_file", "line_no"])
+
+
+def latest_purchases(lines: DataFrame, n: int = 10) -> DataFrame:
+    """Each customer's latest ``n`` purchases ``(CustomerID, StockCode, recency)``, 1 = latest.
+
+    A ``row_number`` filter is planned as a partial and final top-n, so even a customer holding
+    a large share of all purchases contributes only ``n`` rows per partition to the shuffle.
+    """
+    w = Window.partitionBy("CustomerID").orderBy(*[F.col(c).desc() for c in PURCHASE_ORDER])
+    ranked = distinct_purchases(lines).withColumn("recency", F.row_number().over(w))
+    return ranked.where(F.col("recency") <= n).select("CustomerID", "StockCode", "recency")
+
+
+def purchase_sentences(lines: DataFrame, max_len: int = 1000) -> DataFrame:
+    """Purchase sequences cut into sentences of at most ``max_len`` consecutive purchases.
+
+    The purchases are range-partitioned by (customer, purchase order), so one customer's
+    history may span many partitions; each partition cuts its runs into chunks of ``max_len``
+    rows. No array is longer than ``max_len``, whatever the size of one customer's history.
+    Returns ``(CustomerID, part, chunk, products)``.
+    """
+    p = distinct_purchases(lines).select("CustomerID", *PURCHASE_ORDER)
+    ordered = p.repartitionByRange("CustomerID", *PURCHASE_ORDER).sortWithinPartitions("CustomerID", *PURCHASE_ORDER)
+    local = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    chunked = ordered.withColumn("part", F.spark_partition_id()).withColumn("chunk", F.floor(local / max_len))
+    return chunked.groupBy("CustomerID", "part", "chunk").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct(*PURCHASE_ORDER))), lambda s: s["StockCode"]).alias("products")
+    )

@@ -123,8 +123,7 @@ def _customer_vectors(purchases: DataFrame, vectors: DataFrame, dim: int = 32) -
 
 
 def _distinct_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = Inputs(spark, data_dir).invoice_lines()
-    return prep.purchase_lines(lines).dropDuplicates(["source_file", "line_no"]).select("CustomerID", "StockCode")
+    return prep.distinct_purchases(Inputs(spark, data_dir).invoice_lines()).select("CustomerID", "StockCode")
 
 
 def customer_history_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,8 +132,7 @@ def customer_history_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _recent_purchases(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    seq = prep.purchase_sequences(Inputs(spark, data_dir).invoice_lines(), n)
-    return seq.select("CustomerID", F.explode("last_ten").alias("StockCode"))
+    return prep.latest_purchases(Inputs(spark, data_dir).invoice_lines(), n).select("CustomerID", "StockCode")
 
 
 def _recommend_for(customers: DataFrame, spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
