@@ -70,6 +70,8 @@ def _bag(rows):
     ("search_topk_products", word_vectors.search_topk_products),
     ("invoice_typed_validation", invoices.invoice_typed_validation),
     ("match_classifier_metrics", trips.match_classifier_metrics),
+    ("customer_history_recommend", product_vectors.customer_history_recommend),
+    ("customer_recent_history_recommend", product_vectors.customer_recent_history_recommend),
 ])
 def test_against_duckdb(spark, sf01, duck, name, job):
     sql = oracle.ORACLE_SQL[name]

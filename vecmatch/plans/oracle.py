@@ -504,6 +504,46 @@ SELECT model_version,
 FROM m
 """
 
+
+_PURCHASES_CTE = """
+purchases AS (
+  SELECT DISTINCT source_file, line_no, CustomerID, StockCode, InvoiceNo,
+         try_strptime(InvoiceDate, '%m/%d/%y %H:%M') AS ts
+  FROM invoice_lines
+  WHERE CustomerID IS NOT NULL AND StockCode IS NOT NULL
+    AND try_strptime(InvoiceDate, '%m/%d/%y %H:%M') IS NOT NULL AND NOT starts_with(InvoiceNo, 'C'))
+"""
+
+
+def _history_recommend_sql(recent: bool) -> str:
+    chosen = (
+        "recent AS (SELECT CustomerID, StockCode FROM purchases "
+        "QUALIFY row_number() OVER (PARTITION BY CustomerID ORDER BY ts DESC, InvoiceNo DESC, StockCode DESC, "
+        "source_file DESC, line_no DESC) <= 10)"
+        if recent else "recent AS (SELECT CustomerID, StockCode FROM purchases)"
+    )
+    return f"""
+WITH {_CURRENT_VECTORS_CTE}, {_FEATURES_CTE}, {_PURCHASES_CTE}, {chosen},
+bought AS (SELECT CustomerID, StockCode, count(*) AS n FROM recent GROUP BY ALL),
+known AS (SELECT c.CustomerID, c.n, v.vector FROM bought c JOIN cur0 v USING (StockCode)),
+elems AS (SELECT CustomerID, i, sum(n * vector[i]) / sum(n) AS x FROM known, range(1, 33) r(i) GROUP BY CustomerID, i),
+cvec AS (SELECT CustomerID, list(x ORDER BY i) AS vector FROM elems GROUP BY CustomerID),
+cn AS (SELECT CustomerID, vector, sqrt(list_dot_product(vector, vector)) AS n FROM cvec),
+s AS (
+  SELECT q.CustomerID, c.StockCode,
+         CASE WHEN q.n = 0 OR c.n = 0 THEN 0.0
+              ELSE round(list_dot_product(q.vector, c.vector) / (q.n * c.n), 6) END AS score
+  FROM cn q, cur c),
+r AS (SELECT *, row_number() OVER (PARTITION BY CustomerID ORDER BY score DESC, StockCode) AS rn FROM s)
+SELECT r.CustomerID, CAST(r.rn - 1 AS INTEGER) AS rank, r.StockCode, f.Description AS description, r.score
+FROM r LEFT JOIN features f USING (StockCode)
+WHERE r.rn BETWEEN 2 AND 6
+"""
+
+
+CUSTOMER_HISTORY_RECOMMEND_SQL = _history_recommend_sql(recent=False)
+CUSTOMER_RECENT_HISTORY_RECOMMEND_SQL = _history_recommend_sql(recent=True)
+
 ORACLE_SQL = {
     "invoice_null_profile": INVOICE_NULL_PROFILE_SQL,
     "stopword_table_ingest": STOPWORD_SET_SQL,
@@ -538,4 +578,6 @@ ORACLE_SQL = {
     "search_topk_products": SEARCH_TOPK_PRODUCTS_SQL,
     "invoice_typed_validation": INVOICE_TYPED_VALIDATION_SQL,
     "match_classifier_metrics": MATCH_CLASSIFIER_METRICS_SQL,
+    "customer_history_recommend": CUSTOMER_HISTORY_RECOMMEND_SQL,
+    "customer_recent_history_recommend": CUSTOMER_RECENT_HISTORY_RECOMMEND_SQL,
 }
