@@ -5,8 +5,6 @@ Sparse vectors stay long tables ``(doc, term, value)``; dense vectors are ``arra
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -152,7 +150,3 @@ def pooled_word_vectors(
 def l2_normalize(df: DataFrame, vector_col: str = "vector", out_col: str = "unit") -> DataFrame:
     """Add the unit-length vector and the original norm; zero vectors stay zero."""
     return df.withColumn(out_col, V.unit(F.col(vector_col))).withColumn("norm", V.norm(F.col(vector_col)))
-
-
-def blocks_for(n_rows: int, block_size: int) -> int:
-    return max(1, math.ceil(n_rows / block_size))
