@@ -214,3 +214,22 @@ def test_duplicate_description_groups(spark, tmp_path):
     spark.createDataFrame([("the",)], "stopword string").write.parquet(str(tmp_path / "stopword_lines.parquet"))
     got = [(r["tokens"], r["codes"], r["n_codes"]) for r in product_text.duplicate_description_products(spark, str(tmp_path)).collect()]
     assert got == [(["red", "mug"], ["A", "B", "D"], 3)]
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.6, 0.8, 0.95])
+def test_prefix_filtered_dot_is_exact(spark, threshold):
+    rnd = random.Random(int(threshold * 100))
+    vocab = ["common"] * 6 + [f"t{i}" for i in range(25)]
+    rows = []
+    for d in range(80):
+        terms = set(rnd.sample(vocab, rnd.randint(1, 5)))
+        raw = {t: rnd.uniform(0.1, 2.0) * (0.2 if t == "common" else 1.0) for t in terms}
+        norm = math.sqrt(sum(v * v for v in raw.values()))
+        rows += [(d, t, v / norm) for t, v in raw.items()]
+    w = spark.createDataFrame(rows, "id int, term string, weight double")
+    right = w.withColumnRenamed("id", "b")
+    full = {(r[0], r[1]): r[2] for r in similarity.sparse_dot(w, right, "id", "b").collect()}
+    pruned = {(r[0], r[1]): r[2] for r in similarity.sparse_dot_above(w, right, "id", "b", threshold).collect()}
+    want = {k for k, v in full.items() if v >= threshold}
+    assert want <= set(pruned)
+    assert all(math.isclose(pruned[k], full[k], rel_tol=1e-12) for k in want)

@@ -297,3 +297,48 @@ def block_pairs(left: DataFrame, right: DataFrame, l_key: list[str], r_key: list
         "_lb", F.explode(F.sequence(F.lit(0), F.lit(n_l - 1)))
     )
     return lb.join(rb, ["_lb", "_rb"]).drop("_lb", "_rb")
+
+
+def sparse_dot_above(
+    left: DataFrame,
+    right: DataFrame,
+    l_id: str,
+    r_id: str,
+    threshold: float,
+    term: str = "term",
+    weight: str = "weight",
+    exclude_self: bool = False,
+) -> DataFrame:
+    """``(l_id, r_id, dot)`` for every pair whose dot product may reach ``threshold`` (exact).
+
+    Prefix filtering (Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search", 2007)
+    for right-side vectors of norm at most 1: each left vector's terms are ordered rare-first
+    (by document frequency on the right side, then term), and only the prefix whose remaining
+    suffix still has norm >= ``threshold`` probes the right side. A pair sharing no prefix term
+    has a dot product below the threshold, so no qualifying pair is lost, while frequent terms,
+    which sit in the suffix, no longer pair every document holding them. Candidates are then
+    scored exactly from per-document term maps. Returned dots may lie below the threshold.
+    """
+    if threshold <= 0:
+        return sparse_dot(left, right, l_id, r_id, term, weight, exclude_self)
+    lt = left.select(F.col(l_id).alias("_l"), F.col(term).alias("_t"), F.col(weight).alias("_wl"))
+    rt = right.select(F.col(r_id).alias("_r"), F.col(term).alias("_t"), F.col(weight).alias("_wr"))
+    df = rt.groupBy("_t").agg(F.count(F.lit(1)).alias("_df"))
+    rare_first = Window.partitionBy("_l").orderBy(F.coalesce(F.col("_df"), F.lit(0)).asc(), F.col("_t").asc())
+    suffix = F.sum(F.col("_wl") * F.col("_wl")).over(rare_first.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    prefix = (
+        lt.join(df, "_t", "left").withColumn("_suffix", suffix)
+        .where(F.col("_suffix") >= threshold * threshold).select("_l", "_t")
+    )
+    probe, posting = _salted(prefix.withColumn("_wl", F.lit(0.0)), rt, "_t", ["_l"])
+    cand = probe.join(posting, ["_t", "salt"]).select("_l", "_r").distinct()
+    if exclude_self:
+        cand = cand.where(F.col("_l") != F.col("_r"))
+    lmap = lt.groupBy("_l").agg(F.map_from_entries(F.collect_list(F.struct("_t", "_wl"))).alias("_ml"))
+    rmap = rt.groupBy("_r").agg(F.map_from_entries(F.collect_list(F.struct("_t", "_wr"))).alias("_mr"))
+    scored = cand.join(lmap, "_l").join(rmap, "_r")
+    dot = F.aggregate(
+        F.map_entries("_ml"), F.lit(0.0),
+        lambda acc, e: acc + e["value"] * F.coalesce(F.try_element_at(F.col("_mr"), e["key"]), F.lit(0.0)),
+    )
+    return scored.select(F.col("_l").alias(l_id), F.col("_r").alias(r_id), dot.alias("dot"))

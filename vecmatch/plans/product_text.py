@@ -9,7 +9,7 @@ from vecmatch.functions.vectors import round_score
 from vecmatch.operators import embed
 from vecmatch.operators import text as text_ops
 from vecmatch.operators.lsh import near_duplicate_sets
-from vecmatch.operators.similarity import rank_within, sparse_dot
+from vecmatch.operators.similarity import rank_within, sparse_dot_above
 from vecmatch.plans.catalog import Inputs
 
 
@@ -76,11 +76,15 @@ def description_vocabulary(spark: SparkSession, data_dir: str, min_count: int =
 
 def _tfidf_neighbours(spark: SparkSession, data_dir: str, threshold: float, inclusive: bool, topn: int | None) -> DataFrame:
     feats, weights = _product_tfidf(spark, data_dir)
-    scores = sparse_dot(
+    # with a positive inclusive threshold only pairs that can reach it are scored (exact
+    # prefix filtering); the probe threshold sits just below it so rounding cannot lose a pair
+    probe_at = max(threshold - 5e-7, 0.0) if inclusive else 0.0
+    scores = sparse_dot_above(
         weights.withColumnRenamed("StockCode", "a"),
         weights.withColumnRenamed("StockCode", "b"),
         "a",
         "b",
+        probe_at,
         exclude_self=True,
     ).withColumn("score", round_score(F.col("dot")))
     scores = scores.where(F.col("score") >= threshold if inclusive else F.col("score") > threshold)
