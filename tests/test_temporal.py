@@ -106,3 +106,25 @@ def test_dedup_keep_last_and_lookups(spark):
     assert {r["user_id"] for r in plain.collect()} == {10, 12}
     asof = create_training_set(rows, [FeatureLookup(feats, ["f"], "user_id", timestamp_key="at", table_timestamp="ts")])
     assert {r["user_id"]: r["f"] for r in asof.collect()} == {10: 3.5, 12: None}
+
+
+def test_fields_do_not_depend_on_session_zone(spark):
+    # 2023-11-05 05:30 and 06:30 UTC are 01:30 EDT and 01:30 EST: the New York wall clock repeats
+    rows = [(1, dt.datetime(2023, 11, 5, 5, 30), dt.datetime(2023, 11, 5, 5, 40), 1.0, 5.0, 1, 1, None),
+            (2, dt.datetime(2023, 11, 5, 6, 30), dt.datetime(2023, 11, 5, 6, 40), 1.0, 5.0, 1, 1, None),
+            (3, dt.datetime(2023, 3, 12, 4, 59), dt.datetime(2023, 3, 12, 5, 1), 1.0, 5.0, 1, 1, None)]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for zone in ["UTC", "America/New_York", "Asia/Kolkata"]:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+            df = spark.createDataFrame(rows, SCHEMA)
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            feats = TP.trip_time_features(df).select("trip_id", "pickup_dow", "pickup_hour", "trip_duration")
+            drop = TP.dropoff_window_features(df).select("zip", F.unix_micros("tpep_pickup_datetime"), "yyyy_mm",
+                                                         "dropoff_is_weekend")
+            results.append((sorted(map(tuple, feats.collect())), sorted(map(tuple, drop.collect()))))
+        assert results[0] == results[1] == results[2]
+        assert [r[2] for r in results[0][0]] == [5, 6, 4]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

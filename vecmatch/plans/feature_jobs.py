@@ -13,7 +13,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vecmatch.functions.timeutil import parse_invoice_time, utc_instant
+from vecmatch.functions.timeutil import MICROS_PER_DAY, parse_invoice_time, utc_instant
 from vecmatch.operators import temporal as TP
 from vecmatch.operators import text as text_ops
 from vecmatch.plans.catalog import Inputs
@@ -74,7 +74,7 @@ def dropoff_features_fn(df: DataFrame, timestamp_column: str, start: str | None,
 def _utc_day_range(df: DataFrame, column: str, parse=None) -> tuple[str, str, str]:
     """Whole UTC days covering ``column`` with a day of margin at the end, and a middle day."""
     c = parse(F.col(column)) if parse else F.col(column)
-    day = F.convert_timezone(None, F.lit("UTC"), c.cast("timestamp_ntz")).cast("date")
+    day = F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(MICROS_PER_DAY)).cast("int"))
     row = df.agg(F.min(day).alias("lo"), F.max(day).alias("hi")).first()
     if row["lo"] is None:
         raise ValueError(f"no usable values in {column}")
