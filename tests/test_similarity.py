@@ -233,3 +233,42 @@ def test_prefix_filtered_dot_is_exact(spark, threshold):
     want = {k for k, v in full.items() if v >= threshold}
     assert want <= set(pruned)
     assert all(math.isclose(pruned[k], full[k], rel_tol=1e-12) for k in want)
+
+
+@pytest.mark.parametrize("k", [1, 3, 5])
+def test_sparse_topk_equals_brute_force(spark, k):
+    rnd = random.Random(k)
+    vocab = ["hot"] * 8 + ["warm"] * 4 + [f"t{i}" for i in range(20)]
+    rows = []
+    for d in range(90):
+        terms = set(rnd.sample(vocab, rnd.randint(1, 5)))
+        raw = {t: rnd.choice([0.5, 1.0, 1.5]) for t in terms}  # coarse weights make ties
+        norm = math.sqrt(sum(v * v for v in raw.values()))
+        rows += [(d, t, v / norm) for t, v in raw.items()]
+    w = spark.createDataFrame(rows, "id int, term string, weight double")
+    right = w.withColumnRenamed("id", "b")
+
+    def top(pairs):
+        scored = pairs.withColumn("score", F.round("dot", 6)).where(F.col("score") > 0)
+        ranked = similarity.rank_within(scored, ["id"], "score", ["b"], True, k)
+        return sorted((r["id"], r["rank"], r["b"], r["score"]) for r in ranked.collect())
+
+    full = similarity.sparse_dot(w, right, "id", "b", exclude_self=True)
+    fast = similarity.sparse_topk(w, right, "id", "b", k, exclude_self=True)
+    assert top(fast) == top(full)
+
+
+def test_sparse_topk_auto_switches_plans(spark, monkeypatch):
+    rows = [(d, t, 1 / math.sqrt(2)) for d in range(30) for t in ("hot", f"t{d % 7}")]
+    w = spark.createDataFrame(rows, "id int, term string, weight double")
+    right = w.withColumnRenamed("id", "b")
+    assert similarity.term_join_pairs(w, right) == 30 * 30 + sum(c * c for c in [5, 5, 4, 4, 4, 4, 4])
+    plain = similarity.sparse_topk_auto(w, right, "id", "b", 3, exclude_self=True)
+    monkeypatch.setattr(similarity, "PAIR_BUDGET_PER_DOC", 1)
+    pruned = similarity.sparse_topk_auto(w, right, "id", "b", 3, exclude_self=True)
+
+    def top(pairs):
+        ranked = similarity.rank_within(pairs.withColumn("score", F.round("dot", 6)), ["id"], "score", ["b"], True, 3)
+        return sorted((r["id"], r["rank"], r["b"], r["score"]) for r in ranked.collect())
+
+    assert top(plain) == top(pruned)

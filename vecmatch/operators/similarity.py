@@ -31,6 +31,10 @@ METRICS = ("cosine", "dot", "l2", "l2sq")
 # Terms held by more documents than this are split over several join tasks (salted).
 SALT_CHUNK = 20_000
 
+# A plain term join is used while it pairs each document with at most this many others on
+# average; beyond it the pruned (prefix-filtered) plans are used.
+PAIR_BUDGET_PER_DOC = 200
+
 
 @dataclass(frozen=True)
 class _Spec:
@@ -342,3 +346,103 @@ def sparse_dot_above(
         lambda acc, e: acc + e["value"] * F.coalesce(F.try_element_at(F.col("_mr"), e["key"]), F.lit(0.0)),
     )
     return scored.select(F.col("_l").alias(l_id), F.col("_r").alias(r_id), dot.alias("dot"))
+
+
+def _term_maps(lt: DataFrame, rt: DataFrame) -> tuple[DataFrame, DataFrame]:
+    lmap = lt.groupBy("_l").agg(F.map_from_entries(F.collect_list(F.struct("_t", "_wl"))).alias("_ml"))
+    rmap = rt.groupBy("_r").agg(F.map_from_entries(F.collect_list(F.struct("_t", "_wr"))).alias("_mr"))
+    return lmap, rmap
+
+
+def _map_dot():
+    return F.aggregate(
+        F.map_entries("_ml"), F.lit(0.0),
+        lambda acc, e: acc + e["value"] * F.coalesce(F.try_element_at(F.col("_mr"), e["key"]), F.lit(0.0)),
+    )
+
+
+def sparse_topk(
+    left: DataFrame,
+    right: DataFrame,
+    l_id: str,
+    r_id: str,
+    k: int,
+    term: str = "term",
+    weight: str = "weight",
+    exclude_self: bool = False,
+    seed_terms: int = 2,
+) -> DataFrame:
+    """Exact top-``k`` right documents per left document by sparse dot product (> 0).
+
+    Returns ``(l_id, r_id, dot)`` holding every pair that can enter a left document's top ``k``
+    (ties at the cut included); rank with :func:`rank_within` on the rounded score.
+
+    Two phases, both exact for right vectors of norm at most 1:
+
+    1. each left document probes with its ``seed_terms`` rarest terms; the ``k``-th best of those
+       scores is a lower bound ``t`` on its true ``k``-th score (0 when it has fewer candidates);
+    2. it probes again with the prefix of its rare-first terms whose suffix norm is at least
+       ``t`` (prefix filtering, Bayardo et al. 2007): any pair scoring ``t`` or more shares a
+       prefix term, so the top ``k`` is among the candidates, while frequent terms, which sit
+       in the suffix, stop pairing every document that holds them.
+    """
+    lt = left.select(F.col(l_id).alias("_l"), F.col(term).alias("_t"), F.col(weight).alias("_wl"))
+    rt = right.select(F.col(r_id).alias("_r"), F.col(term).alias("_t"), F.col(weight).alias("_wr"))
+    df = rt.groupBy("_t").agg(F.count(F.lit(1)).alias("_df"))
+    rare_first = Window.partitionBy("_l").orderBy(F.coalesce(F.col("_df"), F.lit(0)).asc(), F.col("_t").asc())
+    ordered = lt.join(df, "_t", "left").select(
+        "_l", "_t", "_wl",
+        F.row_number().over(rare_first).alias("_pos"),
+        F.sum(F.col("_wl") * F.col("_wl")).over(rare_first.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+        .alias("_suffix"),
+    ).persist()
+    lmap, rmap = _term_maps(lt, rt)
+
+    def candidates(probe_terms: DataFrame) -> DataFrame:
+        probe, posting = _salted(probe_terms.withColumn("_wl", F.lit(0.0)), rt, "_t", ["_l"])
+        cand = probe.join(posting, ["_t", "salt"]).select("_l", "_r").distinct()
+        if exclude_self:
+            cand = cand.where(F.col("_l") != F.col("_r"))
+        return cand.join(lmap, "_l").join(rmap, "_r").select("_l", "_r", _map_dot().alias("dot"))
+
+    seeds = candidates(ordered.where(F.col("_pos") <= seed_terms).select("_l", "_t")).where(F.col("dot") > 0)
+    kth = (
+        seeds.withColumn("_rk", F.row_number().over(Window.partitionBy("_l").orderBy(F.col("dot").desc())))
+        .where(F.col("_rk") == k)
+        .select("_l", (F.col("dot") - 1e-6).alias("_bound"))
+    )
+    bounded = ordered.join(kth, "_l", "left").withColumn("_bound", F.greatest(F.coalesce("_bound", F.lit(0.0)), F.lit(0.0)))
+    prefix = bounded.where(F.col("_suffix") >= F.col("_bound") * F.col("_bound")).select("_l", "_t")
+    found = candidates(prefix).join(bounded.select("_l", "_bound").distinct(), "_l").where(
+        (F.col("dot") > 0) & (F.col("dot") >= F.col("_bound"))
+    )
+    return found.select(F.col("_l").alias(l_id), F.col("_r").alias(r_id), "dot")
+
+
+def term_join_pairs(left: DataFrame, right: DataFrame, term: str = "term") -> int:
+    """Number of (left, right) term matches a plain term join would produce: sum of df_l * df_r."""
+    dl = left.groupBy(term).agg(F.count(F.lit(1)).alias("_nl"))
+    dr = right.groupBy(term).agg(F.count(F.lit(1)).alias("_nr"))
+    row = dl.join(dr, term).agg(F.sum(F.col("_nl") * F.col("_nr")).alias("p")).first()
+    return int(row["p"] or 0)
+
+
+def sparse_topk_auto(
+    left: DataFrame,
+    right: DataFrame,
+    l_id: str,
+    r_id: str,
+    k: int,
+    exclude_self: bool = False,
+    n_left: int | None = None,
+) -> DataFrame:
+    """:func:`sparse_topk` when the plain term join would exceed its pair budget, else the plain join.
+
+    Both return every pair that can enter a left document's top ``k``; the choice only changes
+    how much work is done, decided from one aggregate over the document frequencies.
+    """
+    if n_left is None:
+        n_left = left.select(l_id).distinct().count()
+    if term_join_pairs(left, right) <= PAIR_BUDGET_PER_DOC * max(n_left, 1):
+        return sparse_dot(left, right, l_id, r_id, exclude_self=exclude_self)
+    return sparse_topk(left, right, l_id, r_id, k, exclude_self=exclude_self)

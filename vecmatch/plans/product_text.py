@@ -9,7 +9,7 @@ from vecmatch.functions.vectors import round_score
 from vecmatch.operators import embed
 from vecmatch.operators import text as text_ops
 from vecmatch.operators.lsh import near_duplicate_sets
-from vecmatch.operators.similarity import rank_within, sparse_dot_above
+from vecmatch.operators.similarity import rank_within, sparse_dot_above, sparse_topk_auto
 from vecmatch.plans.catalog import Inputs
 
 
@@ -56,11 +56,11 @@ def description_ngram_counts(spark: SparkSession, data_dir: str, n_min: int = 1,
     return embed.ngram_counts(feats, "StockCode", "description_preprocessed", n_min, n_max, min_df)
 
 
-def _product_tfidf(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _product_tfidf(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, int]:
     feats = Inputs(spark, data_dir).product_features().persist()
     n_docs = feats.count()
     counts = embed.term_counts(feats, "StockCode", "description_preprocessed")
-    return feats, embed.tfidf(counts, "StockCode", n_docs)
+    return feats, embed.tfidf(counts, "StockCode", n_docs).persist(), n_docs
 
 
 def description_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,18 +75,18 @@ def description_vocabulary(spark: SparkSession, data_dir: str, min_count: int =
 
 
 def _tfidf_neighbours(spark: SparkSession, data_dir: str, threshold: float, inclusive: bool, topn: int | None) -> DataFrame:
-    feats, weights = _product_tfidf(spark, data_dir)
-    # with a positive inclusive threshold only pairs that can reach it are scored (exact
-    # prefix filtering); the probe threshold sits just below it so rounding cannot lose a pair
-    probe_at = max(threshold - 5e-7, 0.0) if inclusive else 0.0
-    scores = sparse_dot_above(
-        weights.withColumnRenamed("StockCode", "a"),
-        weights.withColumnRenamed("StockCode", "b"),
-        "a",
-        "b",
-        probe_at,
-        exclude_self=True,
-    ).withColumn("score", round_score(F.col("dot")))
+    feats, weights, n_docs = _product_tfidf(spark, data_dir)
+    a = weights.withColumnRenamed("StockCode", "a")
+    b = weights.withColumnRenamed("StockCode", "b")
+    if topn is not None and threshold <= 0:
+        # exact top-n with a per-product bound from a first, cheap pass (two-phase prefix filter)
+        pairs = sparse_topk_auto(a, b, "a", "b", topn, exclude_self=True, n_left=n_docs)
+    else:
+        # with a positive threshold only pairs that can reach it are scored (exact prefix
+        # filtering); the probe threshold sits just below it so rounding cannot lose a pair
+        probe_at = max(threshold - 5e-7, 0.0) if inclusive else 0.0
+        pairs = sparse_dot_above(a, b, "a", "b", probe_at, exclude_self=True)
+    scores = pairs.withColumn("score", round_score(F.col("dot")))
     scores = scores.where(F.col("score") >= threshold if inclusive else F.col("score") > threshold)
     ranked = rank_within(scores, ["a"], "score", ["b"], True, topn)
     return ranked.join(
