@@ -166,3 +166,16 @@ def test_purchase_sequences_match_duckdb(spark, sf01, duck):
     got = {r["CustomerID"]: (r["products"], r["last_ten"], r["n_purchases"])
            for r in invoices.customer_purchase_sequences(spark, sf01).collect()}
     assert got == {c: (p, p[-10:], len(p)) for c, p in want}
+
+
+def test_ngram_counts_match_python(spark, sf01, duck):
+    import regex
+
+    want = Counter()
+    for code, (_, toks) in _features_py(duck).items():
+        terms = regex.findall(r"[\p{L}\p{N}_]+", " ".join(toks).lower())
+        for n in (1, 2):
+            for i in range(len(terms) - n + 1):
+                want[(code, " ".join(terms[i:i + n]))] += 1
+    got = {(r[0], r[1]): r[2] for r in product_text.description_ngram_counts(spark, sf01).collect()}
+    assert got == dict(want)

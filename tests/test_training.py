@@ -89,3 +89,10 @@ def test_projection_keeps_neighbours_close(spark, sf01):
         rnd = rng.choice([j for j in range(len(codes)) if j != i], 10)
         wins.append(m[i, nn].mean() < m[i, rnd].mean())
     assert np.mean(wins) > 0.5
+
+
+def test_default_word2vec_vocabulary_is_exact(spark, sf001):
+    got = {r["word"] for r in training.word2vec_default_training(spark, sf001).collect()}
+    docs = product_text.description_regex_tokens(spark, sf001).collect()
+    counts = Counter(t for r in docs for t in r["text_sw_removed"])
+    assert got == {t for t, n in counts.items() if n >= 5}
