@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from vecmatch.operators import prep
 from vecmatch.operators import text as text_ops
 from vecmatch.plans.catalog import Inputs
-from vecmatch.sources.storage import exists, new_work_dir
+from vecmatch.sources.storage import new_work_dir
 from vecmatch.sources.tables import INVOICE_TEXT_SCHEMA, save_table
 
 
@@ -38,27 +38,27 @@ def invoice_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return prep.null_profile(Inputs(spark, data_dir).invoice_lines())
 
 
-def typed_invoice_tables(lines: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
-    """Write typed lines in one pass, partitioned by validity: ``valid=true`` is the typed table,
-    ``valid=false`` the quarantine (with the reason)."""
+def write_typed_invoices(lines: DataFrame, root: str) -> DataFrame:
+    """Type the lines and write them in one pass, partitioned by validity: ``valid=true`` is the
+    typed table, ``valid=false`` the quarantine (with the reason). Returns the written rows."""
     typed_lines = prep.type_invoice_lines(lines)
     typed_lines.write.mode("overwrite").partitionBy("valid").parquet(root)
-    spark = lines.sparkSession
-    part_schema = StructType([f for f in typed_lines.schema.fields if f.name != "valid"])
+    # the partition column is declared as text (partition values are read as text) and cast back
+    stored = StructType([f for f in typed_lines.schema.fields if f.name != "valid"]).add("valid", StringType())
+    written = lines.sparkSession.read.schema(stored).parquet(root)
+    return written.withColumn("valid", F.col("valid").cast("boolean")).select(*typed_lines.columns)
 
-    def part(flag: bool) -> DataFrame:
-        path = f"{root}/valid={'true' if flag else 'false'}"
-        df = spark.read.parquet(path) if exists(spark, path) else spark.createDataFrame([], part_schema)
-        return df.withColumn("valid", F.lit(flag)).select(*typed_lines.columns)
 
-    return part(True), part(False)
+def typed_invoice_tables(lines: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """The typed table and the quarantine table written by :func:`write_typed_invoices`."""
+    written = write_typed_invoices(lines, root)
+    return written.where(F.col("valid")), written.where(~F.col("valid"))
 
 
 def invoice_typed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed invoice lines, valid ones and quarantined ones together with the validity flag."""
     lines = spark.read.schema(INVOICE_TEXT_SCHEMA).parquet(f"{data_dir.rstrip('/')}/invoice_lines.parquet")
-    good, bad = typed_invoice_tables(lines, new_work_dir(spark, "typed-invoices"))
-    return good.unionByName(bad)
+    return write_typed_invoices(lines, new_work_dir(spark, "typed-invoices"))
 
 
 def product_description_variants(spark: SparkSession, data_dir: str) -> DataFrame:
