@@ -1,8 +1,8 @@
 """Fast exact encoding of long texts with a tokenizer of the ``tokenizers`` library.
 
-Natural text repeats its words, so each distinct word is encoded once per batch and kept for the
-next ones. Byte-level BPE never makes a token over the border between a non-space character and
-the white space after it; cut there, the parts' ids joined are exactly the ids of the whole text.
+Natural text repeats its words, so each distinct word is encoded once and kept for later texts.
+Byte-level BPE never makes a token over the end of a run of letters and digits, nor over the start of
+white space; cut at such borders, the parts' ids joined are exactly the ids of the whole text.
 """
 
 from __future__ import annotations
@@ -18,56 +18,57 @@ from vecmatch.functions.worker import once_per_worker
 
 # Unicode's White_Space characters.
 _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_PARTS = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
-_NOT_PLAIN = re.compile(r"\s |\0")
+# Each part takes the white space before it: letters and digits, other characters, or, where an
+# apostrophe may start a contraction, everything up to the next white space.
+_PARTS = re.compile(
+    rf"[{_WHITE}]*[^\W_]+|[{_WHITE}]*(?:[^\w'{_WHITE}]|_)++(?!')|[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+"
+)
 
 #: Texts encoded together; bounds what a task holds besides its Arrow batch.
 TEXTS_AT_ONCE = 256
 
 
-def word_parts(text: str) -> list[str]:
-    """``text`` cut before each run of white space that follows another character."""
-    if _NOT_PLAIN.search(text):
-        return _PARTS.findall(text)
-    # every space follows a non-space: a plain split finds the same borders (other white space
-    # stays inside a part)
-    return text.replace(" ", "\0 ").split("\0")
-
-
 class WordEncoder:
-    """Encodes texts through a memory of at most ``max_words`` encoded words."""
+    """Encodes texts part by part through a memory of at most ``max_parts`` encoded parts.
 
-    def __init__(self, tokenizer_file: str, max_words: int = 400_000):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core
-        from tokenizers import Tokenizer
+    ``parts`` finds the parts of a text, all of it in order; no token may cross from one to the next.
+    """
 
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.max_words = max_words
+    def __init__(self, tokenizer, parts: re.Pattern[str], max_parts: int = 1_000_000):
+        self.tokenizer, self.parts, self.max_parts = tokenizer, parts, max_parts
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text as unsigned 32-bit integers, without special tokens."""
-        parts = [word_parts(t) for t in texts]
-        new = list(set(chain.from_iterable(parts)).difference(self._known))
-        if len(self._known) + len(new) > self.max_words:
+        split = [self.parts.findall(t) for t in texts]
+        new = list(set(chain.from_iterable(split)).difference(self._known))
+        if len(self._known) + len(new) > self.max_parts:
             self._known = {}
-            new = list(set(chain.from_iterable(parts)))
-        for word, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self._known[word] = np.array(e.ids, "<u4").tobytes()
-        return [np.frombuffer(b"".join(map(self._known.__getitem__, p)), "<u4") for p in parts]
+            new = list(set(chain.from_iterable(split)))
+        for part, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            self._known[part] = np.array(e.ids, "<u4").tobytes()
+        return [np.frombuffer(b"".join(map(self._known.__getitem__, p)), "<u4") for p in split]
+
+
+def byte_level_encoder(tokenizer_file: str) -> WordEncoder:
+    """The worker's encoder for a byte-level BPE file; special tokens in a text are ordinary text."""
+
+    def make() -> WordEncoder:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core
+        from tokenizers import Tokenizer
 
+        tokenizer = Tokenizer.from_file(tokenizer_file)
+        tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return WordEncoder(tokenizer, _PARTS)
 
-def word_encoder(tokenizer_file: str) -> WordEncoder:
-    """The worker's encoder for ``tokenizer_file``."""
-    return once_per_worker(("word encoder", tokenizer_file), lambda: WordEncoder(tokenizer_file))
+    return once_per_worker(("byte-level encoder", tokenizer_file), make)
 
 
 def encoded_documents(batches, tokenizer_file: str, end_id: int | None) -> Iterator[tuple[object, np.ndarray]]:
     """Per row of Arrow ``batches`` (id, text): the id and the token ids, closed by ``end_id``."""
-    encoder = word_encoder(tokenizer_file)
+    encoder = byte_level_encoder(tokenizer_file)
     end = np.array([] if end_id is None else [end_id], "<u4")
     for batch in batches:
         for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
