@@ -95,10 +95,8 @@ def train_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     return {lang: v / np.linalg.norm(v) for lang, v in vectors.items() if v.any()}
 
 
-def identify_languages(
-    docs: DataFrame, languages: dict[str, np.ndarray], id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """``doc_id, lang_pred, score`` for every row, from its whole text.
+def identify_languages(docs: DataFrame, languages: dict[str, np.ndarray], text_col: str = "text") -> DataFrame:
+    """``docs`` with ``lang_pred`` and ``score``, from the whole text of every row.
 
     ``score`` is the cosine with the chosen language, at least 0. A text that is null or has no
     letter, and any text when there are no languages, gets ``und`` and 0. Ties go to the language
@@ -107,22 +105,20 @@ def identify_languages(
     names = sorted(languages)
     targets = np.array([languages[x] for x in names], np.float32)
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(texts: pa.Array) -> pa.Array:
+        found, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
         profiles = Profiles(targets.shape[1]) if names else None
-        for batch in batches:
-            found, scores = [], []
-            for text in batch.column(1):
-                codes = profiles.sequences(text.as_py() or "") if names else ()
-                lang, score = UNDETERMINED, 0.0
-                if len(codes):
-                    vector = profiles.bundle(codes)
-                    cosines = targets @ vector / max(np.linalg.norm(vector), 1e-9)
-                    lang, score = names[int(cosines.argmax())], float(np.clip(cosines.max(), 0, 1))
-                found.append(lang)
-                scores.append(score)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(found, pa.string()), pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"]
-            )
-
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string"))
-    return rows.mapInArrow(predict, "doc_id long, lang_pred string, score double")
+        for i, text in enumerate(texts if names else ()):
+            codes = profiles.sequences(text.as_py() or "")
+            if len(codes):
+                vector = profiles.bundle(codes)
+                cosines = targets @ vector / max(np.linalg.norm(vector), 1e-9)
+                found[i], scores[i] = names[int(cosines.argmax())], float(np.clip(cosines.max(), 0, 1))
+        return pa.StructArray.from_arrays([pa.array(found, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
+
+    # a function that Spark takes for random runs once per row, wherever its result is used
+    language = predict.asNondeterministic()(F.col(text_col).cast("string"))
+    return docs.withColumn("_language", language).withColumns(
+        {"lang_pred": F.col("_language.lang_pred"), "score": F.col("_language.score")}
+    ).drop("_language")

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vecmatch.llm import exact_dedup, language_id, near_dedup, packing
+from vecmatch.llm import exact_dedup, language_id, near_dedup, packing, page_text, pseudonyms, sharding, vector_search
+from vecmatch.llm.piece_encoding import encode_pieces
 from vecmatch.llm.token_file import read_token_file, write_token_file
 from vecmatch.sources.storage import new_work_dir
 from vecmatch.sources.tables import read_table
@@ -44,7 +45,33 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     languages = language_id.train_languages(docs.where(~held_out))
-    return language_id.identify_languages(docs, languages).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    found = language_id.identify_languages(docs.select("doc_id", "text"), languages)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document with a SentencePiece model and decode it again.
+
+    ``doc_id, n_pieces, ids_crc32`` (of the ids as little-endian unsigned 32-bit integers),
+    ``decoded_crc32`` (of the decoded text) and ``lossless`` (whether that is the text itself).
+    """
+    model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    text = F.coalesce("text", F.lit(""))
+    return encode_pieces(read_table(spark, data_dir, "documents"), model).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"),
+        F.crc32(F.col("decoded").cast("binary")).alias("decoded_crc32"), (F.col("decoded") == text).alias("lossless"),
+    )
+
+
+def pseudonym_key(spark: SparkSession) -> str:
+    """The secret that pseudonyms depend on: the setting ``spark.vecmatch.pseudonym.key``."""
+    return spark.conf.get("spark.vecmatch.pseudonym.key", "no key set")
+
+
+def document_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its personal data replaced: ``doc_id, text, n_replaced``."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return pseudonyms.pseudonymise(docs, pseudonym_key(spark))
 
 
 def document_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +85,27 @@ def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"), words=3, radius=2)
 
 
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every twentieth vector."""
+    return vector_search.nearest_by_product(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every document in 16 shards of nearly equal bytes.
+
+    ``law`` names what the shards hold to; ``grown_shard`` is null, since adding a shard deals anew.
+    """
+    dealt = sharding.shard_by_bytes(read_table(spark, data_dir, "documents"), shards=16)
+    return dealt.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page and its length in characters."""
+    return page_text.extract_pages(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def document_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Place of every piece of every document in training sequences of 1024 ids."""
     pieces = packing.pack_documents(read_table(spark, data_dir, "documents"), byte_bpe(tokenizer_dir), window=1024)
