@@ -24,12 +24,12 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         seed += 1
 
         def order(c: str):
-            return F.struct(F.xxhash64(F.lit(seed), c), F.col(c))
+            return F.struct(F.xxhash64(F.lit(seed), c).alias("hash"), F.col(c).alias("node"))
 
         both = ends.union(ends.select("b", "a"))
         target = (
             both.groupBy("a").agg(F.min(order("b")).alias("best"))
-            .select("a", F.least("best", order("a")).getField("col2").alias("to"))
+            .select("a", F.least("best", order("a")).getField("node").alias("to"))
         )
         target = target.toDF("old", "new").checkpoint()
         roots = (
