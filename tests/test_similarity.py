@@ -10,30 +10,45 @@ from pyspark.sql import functions as F
 from vecmatch.operators import embed, similarity
 from vecmatch.operators import text as text_ops
 
-DEMO = [
-    (0, "This is the first document."),
-    (1, "This is the second second document."),
-    (2, "And the third one!"),
-    (3, "Is this the first document?"),
-]
+DEMO = {
+    0: "Blue mug with a blue lid",
+    1: "Lid for the mug",
+    2: "Garden lantern",
+    3: "Tall blue garden chair",
+    4: "The mug, a lid",
+}
+DEMO_STOPWORDS = {"with", "a", "for", "the", " "}
 
 
-def test_tfidf_demo_corpus(spark):
-    stop = spark.createDataFrame([(w,) for w in ["this", "is", "the", "and", " "]], "stopword string")
-    docs = spark.createDataFrame(DEMO, "id int, Description string")
+def _demo_corpus(spark):
+    stop = spark.createDataFrame([(w,) for w in DEMO_STOPWORDS], "stopword string")
+    docs = spark.createDataFrame(list(DEMO.items()), "id int, Description string")
     raw = docs.withColumn("raw", text_ops.tokens_of(F.col("Description")))
-    toks = text_ops.remove_stopwords(raw, "raw", "tokens", stop, ["id"])
-    w = embed.tfidf(embed.term_counts(toks, "id", "tokens"), "id", 4)
-    got = {(r["id"], r["term"]): round(r["weight"], 6) for r in w.collect()}
-    assert got == {
-        (0, "document"): 0.629228, (0, "first"): 0.777221,
-        (1, "document"): 0.304035, (1, "second"): 0.952661,
-        (2, "one"): 0.707107, (2, "third"): 0.707107,
-        (3, "document"): 0.629228, (3, "first"): 0.777221,
-    }
+    return text_ops.remove_stopwords(raw, "raw", "tokens", stop, ["id"])
+
+
+def _demo_weights():
+    """TF-IDF by its formula: smoothed, unit length per text."""
+    terms = {i: [t for t in text.lower().replace(",", "").split() if t not in DEMO_STOPWORDS] for i, text in DEMO.items()}
+    weights = {}
+    for i, own in terms.items():
+        plain = {t: own.count(t) * (math.log((1 + len(DEMO)) / (1 + sum(t in o for o in terms.values()))) + 1) for t in own}
+        length = math.sqrt(sum(x * x for x in plain.values()))
+        weights |= {(i, t): x / length for t, x in plain.items()}
+    return weights
+
+
+def _demo_cosine(weights, i, j):
+    return sum(x * weights.get((j, t), 0) for (k, t), x in weights.items() if k == i)
+
+
+def test_tfidf_and_cosine_of_small_corpus(spark):
+    w = embed.tfidf(embed.term_counts(_demo_corpus(spark), "id", "tokens"), "id", len(DEMO))
+    want = _demo_weights()
+    assert {(r["id"], r["term"]): r["weight"] for r in w.collect()} == pytest.approx(want)
     dots = similarity.sparse_dot(w.withColumnRenamed("id", "a"), w.withColumnRenamed("id", "b"), "a", "b", exclude_self=True)
-    s = {(r["a"], r["b"]): round(r["dot"], 6) for r in dots.collect()}
-    assert s[(0, 3)] == 1.0 and s[(0, 1)] == 0.191307 and (0, 2) not in s
+    cosines = {(i, j): _demo_cosine(want, i, j) for i in DEMO for j in DEMO if i != j}
+    assert {(r["a"], r["b"]): r["dot"] for r in dots.collect()} == pytest.approx({k: x for k, x in cosines.items() if x})
 
 
 def _brute_topk(q, c, k, metric, exclude_self=False, skip_first=False, threshold=None):
@@ -140,21 +155,14 @@ def test_ivf_recall_and_completeness(spark):
     assert all(r["score"] == exact_scores[(r["q0"], r["c0"])] for r in got if (r["q0"], r["c0"]) in exact_scores)
 
 
-def _demo_corpus(spark):
-    stop = spark.createDataFrame([(w,) for w in ["this", "is", "the", "and", " "]], "stopword string")
-    docs = spark.createDataFrame(DEMO, "id int, Description string")
-    raw = docs.withColumn("raw", text_ops.tokens_of(F.col("Description")))
-    return text_ops.remove_stopwords(raw, "raw", "tokens", stop, ["id"]).select("id", "tokens")
-
-
 def test_text_topk_self_never_matches_itself(spark):
     from vecmatch.operators.textsim import text_topk
 
     corpus = _demo_corpus(spark)
     got = {(r["left_id"], r["rank"]): (r["right_id"], r["score"]) for r in text_topk(corpus, None, 0.8, 3).collect()}
-    assert got == {(0, 1): (3, 1.0), (3, 1): (0, 1.0)}
+    assert got == {(1, 1): (4, 1.0), (4, 1): (1, 1.0)}
     allk = text_topk(corpus, None, None, None).collect()
-    assert all(r["left_id"] != r["right_id"] for r in allk) and len(allk) == 12
+    assert all(r["left_id"] != r["right_id"] for r in allk) and len(allk) == 20
 
 
 def test_text_pair_scores_modes(spark):
@@ -162,10 +170,10 @@ def test_text_pair_scores_modes(spark):
 
     corpus = _demo_corpus(spark)
     mutual = {(r[0], r[1]): r[2] for r in text_pair_scores(corpus, None, "cosine", True).collect()}
-    assert len(mutual) == 16 and mutual[(0, 1)] == 0.191307 and mutual[(0, 2)] == 0.0 and mutual[(2, 2)] == 1.0
+    assert len(mutual) == 25 and mutual[(0, 1)] == round(_demo_cosine(_demo_weights(), 0, 1), 6) and mutual[(0, 2)] == 0.0 and mutual[(2, 2)] == 1.0
     dist = {(r[0], r[1]): r[2] for r in text_pair_scores(corpus, None, "euclidean", True).collect()}
-    assert dist[(0, 3)] == 0.0 and dist[(0, 2)] == round(math.sqrt(2), 6)
-    other = spark.createDataFrame([(0, ["first", "document"]), (1, [""]), (9, ["x"])], "id int, tokens array<string>")
+    assert dist[(1, 4)] == 0.0 and dist[(0, 2)] == round(math.sqrt(2), 6)
+    other = spark.createDataFrame([(0, ["lid", "mug"]), (1, [""]), (9, ["x"])], "id int, tokens array<string>")
     paired = {(r[0], r[1]): r[2] for r in text_pair_scores(corpus, other, "cosine", False).collect()}
     assert set(paired) == {(0, 0), (1, 1)} and paired[(1, 1)] == 0.0
     with pytest.raises(ValueError):

@@ -21,7 +21,8 @@ _URL_CHARS = r"a-zA-Z0-9./?:@_=#\-"
 # Cleaning steps, applied in this order.
 NEWLINE_PATTERN = r"\n"
 MARKUP_PATTERN = r"<[^>]*>|&quot|&nbsp"
-URL_PATTERN = r"(?:https?://)?[" + _URL_CHARS + r"]+\.[a-zA-Z]{2,6}[" + _URL_CHARS + r"&]*"
+# A match can only start where a run does, so a long run without a match is read once.
+URL_PATTERN = r"(?<![" + _URL_CHARS + r"])(?:https?://)?[" + _URL_CHARS + r"]+\.[a-zA-Z]{2,6}[" + _URL_CHARS + r"&]*"
 # Everything except CJK ideographs, ASCII letters, decimal digits, whitespace and ^ + ( ) . ?
 SYMBOL_PATTERN = r"[^\x{4E00}-\x{9FFF}a-zA-Z\p{Nd}" + WS + r"+().?^]"
 WS_RUN_PATTERN = "[" + WS + "]{2,}"

@@ -12,6 +12,7 @@ the batching and the pooling:
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -19,9 +20,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from vecmatch.functions.worker import once_per_worker
+
 Encoder = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
-_ENCODERS: dict[int, Encoder] = {}
 
 
 def pool(hidden: np.ndarray, mask: np.ndarray, mode: str) -> np.ndarray:
@@ -45,12 +47,10 @@ def encoder_embed(
     if mode not in ("cls", "mean"):
         raise ValueError("mode must be 'cls' or 'mean'")
     schema = StructType([df.schema[id_col], StructField("vector", ArrayType(DoubleType()))])
-    key = id(encoder_factory)
+    key = ("encoder", uuid.uuid4().hex)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = _ENCODERS.get(key)
-        if encode is None:
-            encode = _ENCODERS[key] = encoder_factory()
+        encode = once_per_worker(key, encoder_factory)
         for pdf in batches:
             for start in range(0, len(pdf), batch_size):
                 chunk = pdf.iloc[start:start + batch_size]

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vecmatch.functions.timeutil import parse_invoice_time
+from vecmatch.sources.storage import shared_root
 
-QUANTITY_PATTERN = r"^-?[0-9]+$"
-PRICE_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+QUANTITY_PATTERN = r"^-?[0-9]+\z"
+PRICE_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def null_profile(df: DataFrame) -> DataFrame:
@@ -155,15 +156,20 @@ def latest_purchases(lines: DataFrame, n: int = 10) -> DataFrame:
 def purchase_sentences(lines: DataFrame, max_len: int = 1000) -> DataFrame:
     """Purchase sequences cut into sentences of at most ``max_len`` consecutive purchases.
 
-    The purchases are range-partitioned by (customer, purchase order), so one customer's
-    history may span many partitions; each partition cuts its runs into chunks of ``max_len``
-    rows. No array is longer than ``max_len``, whatever the size of one customer's history.
-    Returns ``(CustomerID, part, chunk, products)``.
+    The purchases are range-partitioned by (customer, purchase order), so one customer's history may
+    span many partitions; counts per customer and partition continue its numbering from one to the
+    next. A history within ``max_len`` stays whole, and no array is longer. Returns
+    ``(CustomerID, chunk, products)``.
     """
+    shared_root(lines.sparkSession)
     p = distinct_purchases(lines).select("CustomerID", *PURCHASE_ORDER)
-    ordered = p.repartitionByRange("CustomerID", *PURCHASE_ORDER).sortWithinPartitions("CustomerID", *PURCHASE_ORDER)
-    local = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
-    chunked = ordered.withColumn("part", F.spark_partition_id()).withColumn("chunk", F.floor(local / max_len))
-    return chunked.groupBy("CustomerID", "part", "chunk").agg(
+    ordered = p.repartitionByRange("CustomerID", *PURCHASE_ORDER).withColumn("part", F.spark_partition_id()).checkpoint()
+    earlier = Window.partitionBy("CustomerID").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = ordered.groupBy("CustomerID", "part").agg(F.count(F.lit(1)).alias("n")).select(
+        "CustomerID", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")
+    )
+    within = Window.partitionBy("CustomerID", "part").orderBy(*PURCHASE_ORDER)
+    numbered = ordered.withColumn("number", F.row_number().over(within) - 1).join(before, ["CustomerID", "part"])
+    return numbered.groupBy("CustomerID", F.floor((F.col("before") + F.col("number")) / max_len).alias("chunk")).agg(
         F.transform(F.array_sort(F.collect_list(F.struct(*PURCHASE_ORDER))), lambda s: s["StockCode"]).alias("products")
     )

@@ -124,9 +124,11 @@ def product_feature_incremental_merge(spark: SparkSession, data_dir: str) -> Dat
 
 
 def _window_job(spark: SparkSession, data_dir: str, fn: FeatureFn, name: str, timestamp_column: str,
-                start: str | None, end: str | None) -> DataFrame:
+                start: str | None, end: str | None, table_root: str | None) -> DataFrame:
+    if (start is None) != (end is None):
+        raise ValueError("give both start and end, or neither")
     trips = Inputs(spark, data_dir).taxi_trips()
-    root = new_work_dir(spark, name)
+    root = table_root or new_work_dir(spark, name)
     keys = f"zip, {timestamp_column}"
     if start and end:
         return run_feature_job(trips, root, fn, keys, timestamp_column, start, end, ["yyyy_mm"])
@@ -136,15 +138,16 @@ def _window_job(spark: SparkSession, data_dir: str, fn: FeatureFn, name: str, ti
 
 
 def pickup_feature_job(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None,
-                       timestamp_column: str = "tpep_pickup_datetime") -> DataFrame:
+                       timestamp_column: str = "tpep_pickup_datetime", table_root: str | None = None) -> DataFrame:
     """Pickup window features merged into a table keyed by (zip, window end).
 
-    With no range given, the whole span is processed as two consecutive runs.
+    Runs with the same ``table_root`` add to one table. With no range given, the whole span is
+    processed as two consecutive runs.
     """
-    return _window_job(spark, data_dir, pickup_features_fn, "pickup-features", timestamp_column, start, end)
+    return _window_job(spark, data_dir, pickup_features_fn, "pickup-features", timestamp_column, start, end, table_root)
 
 
 def dropoff_feature_job(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None,
-                        timestamp_column: str = "tpep_pickup_datetime") -> DataFrame:
+                        timestamp_column: str = "tpep_pickup_datetime", table_root: str | None = None) -> DataFrame:
     """Dropoff window features merged into a table keyed by (zip, window end)."""
-    return _window_job(spark, data_dir, dropoff_features_fn, "dropoff-features", timestamp_column, start, end)
+    return _window_job(spark, data_dir, dropoff_features_fn, "dropoff-features", timestamp_column, start, end, table_root)

@@ -23,9 +23,14 @@ def normalized_vectors(product_vectors: DataFrame, model_version: int = 4, dim:
     return l2_normalize(cur).select("StockCode", "unit", "norm"), rejected_vectors(product_vectors, model_version, dim)
 
 
-def product_vector_normalize(spark: SparkSession, data_dir: str, model_version: int = 4) -> DataFrame:
-    """Every current product vector scaled to unit length, zero vectors left zero."""
-    return normalized_vectors(Inputs(spark, data_dir).product_vectors(), model_version)[0]
+def product_vector_normalize(spark: SparkSession, data_dir: str, model_version: int = 4, out: str | None = None) -> DataFrame:
+    """Every current product vector scaled to unit length, zero vectors left zero.
+
+    The new folder ``out`` gets ``rejected``: the rows left out, with the reason.
+    """
+    units, rejected = normalized_vectors(Inputs(spark, data_dir).product_vectors(), model_version)
+    rejected.write.parquet(f"{out or new_work_dir(spark, 'unit-vectors')}/rejected")
+    return units
 
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,12 +27,16 @@ def load_word_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     return parse_word_vectors(Inputs(spark, data_dir).vector_file_lines())
 
 
-def word_vectors_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The word-to-vector table of the pretrained vector file (malformed lines set aside)."""
-    vectors, _, _ = load_word_vectors(spark, data_dir)
-    out = new_work_dir(spark, "word-vectors")
-    vectors.write.parquet(out)
-    return spark.read.parquet(out)
+def word_vectors_load(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The word-to-vector table of the pretrained vector file.
+
+    The new folder ``out`` gets ``vectors`` and ``rejected``: malformed lines with number and reason.
+    """
+    vectors, rejected, _ = load_word_vectors(spark, data_dir)
+    out = out or new_work_dir(spark, "word-vectors")
+    rejected.write.parquet(f"{out}/rejected")
+    vectors.write.parquet(f"{out}/vectors")
+    return spark.read.parquet(f"{out}/vectors")
 
 
 def word_vectors_export(spark: SparkSession, data_dir: str) -> DataFrame:
