@@ -34,8 +34,10 @@ def closest_fill(counts: dict[int, int], room: int) -> dict[int, int]:
     of a length enter as 1, 2, 4, ... copies, so a length held often costs few steps.
     """
     sums, steps, within = 1, [], (1 << (room + 1)) - 1
-    for length in sorted((x for x in counts if x <= room), reverse=True):
-        left, copies = min(counts[length], room // length), 1
+    for length in range(room, 0, -1):
+        if not (held := counts.get(length)):
+            continue
+        left, copies = min(held, room // length), 1
         while left and not sums >> room:
             taken = min(copies, left)
             steps.append((length, taken, sums))
@@ -58,29 +60,32 @@ class Pool:
     def __init__(self, window: int):
         self.window = window
         self.waiting: dict[int, deque] = defaultdict(deque)
+        self.counts: dict[int, int] = defaultdict(int)  # remainders of each length
         self.size = 0
 
     def add(self, doc_id, start: int, ids: np.ndarray, total: int) -> None:
         if len(ids):
             self.waiting[len(ids)].append((doc_id, start, ids, total))
+            self.counts[len(ids)] += 1
             self.size += 1
 
     def _take(self, length: int) -> tuple:
-        item = self.waiting[length].popleft()
-        if not self.waiting[length]:
-            del self.waiting[length]
+        self.counts[length] -= 1
         self.size -= 1
-        return item
+        return self.waiting[length].popleft()
+
+    def _longest(self) -> int:
+        return next(length for length in range(self.window, 0, -1) if self.counts.get(length))
 
     def fill(self) -> list[tuple]:
         """Remainders for one window, full unless the pool runs out."""
-        chosen = [self._take(max(self.waiting))]
+        chosen = [self._take(self._longest())]
         room = self.window - len(chosen[0][2])
-        for length, n in closest_fill({k: len(v) for k, v in self.waiting.items()}, room).items():
+        for length, n in closest_fill(self.counts, room).items():
             chosen += [self._take(length) for _ in range(n)]
             room -= length * n
-        if room and self.waiting:  # all that is left is longer than the room
-            doc_id, start, ids, total = self._take(max(self.waiting))
+        if room and self.size:  # all that is left is longer than the room
+            doc_id, start, ids, total = self._take(self._longest())
             chosen.append((doc_id, start, ids[:room], total))
             self.add(doc_id, start + room, ids[room:], total)
         return chosen
