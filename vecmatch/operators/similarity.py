@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from vecmatch.functions.vectors import SCORE_DECIMALS
+from vecmatch.sources.storage import shared_root
 
 DEFAULT_BLOCK = 1024
 METRICS = ("cosine", "dot", "l2", "l2sq")
@@ -161,6 +162,8 @@ def dense_candidates(
     c = items.where(F.col(c_vec).isNotNull()).select(
         *[F.col(col).alias(f"c{i}") for i, col in enumerate(c_cols)], F.col(c_vec).cast("array<double>").alias("cv")
     )
+    shared_root(queries.sparkSession)
+    q, c = q.checkpoint(), c.checkpoint()  # computed once, for counting and for scoring
     n_q, n_c = q.count(), c.count()
     schema = StructType(
         [StructField(f"q{i}", queries.schema[col].dataType) for i, col in enumerate(q_cols)]

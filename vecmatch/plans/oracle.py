@@ -466,8 +466,7 @@ c AS (
          CAST(count(*) FILTER (WHERE p < 0.5 AND label = 0) AS DOUBLE) AS tn,
          CAST(count(*) FILTER (WHERE p < 0.5 AND label = 1) AS DOUBLE) AS fn,
          CAST(count(*) AS DOUBLE) AS n,
-         avg(CASE WHEN label = 1 THEN -ln(least(greatest(p, 1e-15), 1 - 1e-15))
-                  ELSE -ln(1 - least(greatest(p, 1e-15), 1 - 1e-15)) END) AS log_loss
+         avg(-ln(least(greatest(CASE WHEN label = 1 THEN p ELSE 1 - p END, 1e-15), 1 - 1e-15))) AS log_loss
   FROM r GROUP BY model_version),
 pos AS (SELECT model_version, p FROM r WHERE label = 1),
 neg AS (SELECT model_version, p FROM r WHERE label = 0),

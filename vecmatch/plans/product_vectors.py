@@ -11,7 +11,8 @@ from vecmatch.functions import vectors as V
 from vecmatch.operators import prep
 from vecmatch.operators.ann import ivf_cosine_topk
 from vecmatch.operators.embed import l2_normalize
-from vecmatch.operators.similarity import dense_candidates, dense_topk, rank_within
+from vecmatch.operators.ordering import global_row_number
+from vecmatch.operators.similarity import dense_candidates, dense_topk
 from vecmatch.plans.catalog import Inputs, current_vectors, rejected_vectors
 from vecmatch.sources.storage import new_work_dir
 from vecmatch.sources.vector_index import VectorIndex
@@ -89,8 +90,10 @@ def item_recommend_all(spark: SparkSession, data_dir: str, stock_code: str | Non
         stock_code = first
     query = cur.where(F.col("StockCode") == F.lit(stock_code))
     cand = dense_candidates(query, cur, "StockCode", "StockCode", metric="cosine")
-    ranked = rank_within(cand, ["q0"], "score", ["c0"], True, limit)
-    return ranked.select("rank", F.col("c0").alias("StockCode"), "score")
+    ranked = global_row_number(cand, [F.col("score").desc(), F.col("c0")], "rank")
+    if limit is not None:
+        ranked = ranked.where(F.col("rank") <= limit)
+    return ranked.select(F.col("rank").cast("int").alias("rank"), F.col("c0").alias("StockCode"), "score")
 
 
 def _descriptions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -117,14 +117,15 @@ LOOKUP_SPEC = {"feature_table": "product_features", "features": ["description_pr
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str, model_version: int = 1) -> DataFrame:
-    """Save the word-vector model with its lookup spec, reload it, and score the products again."""
+    """Save the word-vector model with its lookup spec, reload it in a new session, and score the products there."""
     vectors, _, dim = load_word_vectors(spark, data_dir)
     root = new_work_dir(spark, "embedding-model")
     model_store.save_vector_model(spark, root, model_version, vectors, LOOKUP_SPEC)
-    loaded, spec = model_store.load_vector_model(spark, root, model_version)
+    fresh = spark.newSession()
+    loaded, spec = model_store.load_vector_model(fresh, root, model_version)
     if spec["lookup_key"] != "StockCode" or spec["features"] != ["description_preprocessed"]:
         raise ValueError(f"unexpected lookup spec {spec}")
-    rows = _inference_rows(spark, data_dir, loaded, dim, model_version, DEFAULT_INFERENCE_TIME)
+    rows = _inference_rows(fresh, data_dir, loaded, dim, model_version, DEFAULT_INFERENCE_TIME)
     return rows.select("StockCode", "prediction")
 
 
