@@ -12,7 +12,7 @@ from vecmatch.plans.feature_jobs import pickup_feature_job
 from vecmatch.plans.product_vectors import product_vector_normalize
 from vecmatch.plans.word_vectors import word_vectors_load
 from vecmatch.sources.keyed_table import KeyCheckError, KeyedTable
-from vecmatch.sources.storage import exists
+from vecmatch.sources.storage import exists, list_dirs
 
 
 def test_consecutive_runs_equal_one_run(spark, sf001, scratch):
@@ -21,6 +21,9 @@ def test_consecutive_runs_equal_one_run(spark, sf001, scratch):
     two = pickup_feature_job(spark, sf001, b, c, table_root=f"{scratch}/two")
     one = pickup_feature_job(spark, sf001, a, c, table_root=f"{scratch}/one")
     assert one.count() > 0 and sorted(map(str, two.collect())) == sorted(map(str, one.collect()))
+    named = spark.table("features.trip_pickups").select(*one.columns)
+    assert sorted(map(str, named.collect())) == sorted(map(str, one.collect()))
+    assert list_dirs(spark, f"{scratch}/two/_staging") == []
     with pytest.raises(ValueError, match="both"):
         pickup_feature_job(spark, sf001, start=a)
 

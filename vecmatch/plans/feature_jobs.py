@@ -32,13 +32,21 @@ def run_feature_job(
     start: str | None = None,
     end: str | None = None,
     partition_by: list[str] | None = None,
+    table_name: str | None = None,
 ) -> DataFrame:
-    """Compute ``fn`` over ``source`` and merge it by key into the table at ``table_root``."""
+    """Compute ``fn`` over ``source`` and merge it by key into the table at ``table_root``.
+
+    With ``table_name`` (``database.table``), the result can be read under that name.
+    """
     if not table_root:
         raise ValueError("an output table location is required")
     keys = parse_keys(primary_keys)
     result = fn(source, timestamp_column, start, end)
-    return KeyedTable(source.sparkSession, table_root).create_or_merge(result, keys, partition_by)
+    table = KeyedTable(source.sparkSession, table_root)
+    merged = table.create_or_merge(result, keys, partition_by)
+    if table_name:
+        table.publish(table_name)
+    return merged
 
 
 def product_features_fn(stopwords: DataFrame) -> FeatureFn:
@@ -104,12 +112,13 @@ def feature_table_create_checked(spark: SparkSession, data_dir: str, primary_key
 
 def product_feature_job(spark: SparkSession, data_dir: str, table_root: str | None = None,
                         start: str | None = None, end: str | None = None,
-                        timestamp_column: str = "InvoiceDate", primary_keys: str = "StockCode") -> DataFrame:
+                        timestamp_column: str = "InvoiceDate", primary_keys: str = "StockCode",
+                        table_name: str = "features.product_descriptions") -> DataFrame:
     """Compute product description features and merge them into the feature table by StockCode."""
     inp = Inputs(spark, data_dir)
     root = table_root or new_work_dir(spark, "product-features")
     return run_feature_job(inp.invoice_lines(), root, product_features_fn(inp.stopwords()), primary_keys,
-                           timestamp_column, start, end)
+                           timestamp_column, start, end, table_name=table_name)
 
 
 def product_feature_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,30 +133,32 @@ def product_feature_incremental_merge(spark: SparkSession, data_dir: str) -> Dat
 
 
 def _window_job(spark: SparkSession, data_dir: str, fn: FeatureFn, name: str, timestamp_column: str,
-                start: str | None, end: str | None, table_root: str | None) -> DataFrame:
+                start: str | None, end: str | None, table_root: str | None, table_name: str) -> DataFrame:
     if (start is None) != (end is None):
         raise ValueError("give both start and end, or neither")
     trips = Inputs(spark, data_dir).taxi_trips()
     root = table_root or new_work_dir(spark, name)
     keys = f"zip, {timestamp_column}"
     if start and end:
-        return run_feature_job(trips, root, fn, keys, timestamp_column, start, end, ["yyyy_mm"])
+        return run_feature_job(trips, root, fn, keys, timestamp_column, start, end, ["yyyy_mm"], table_name)
     a, b, c = _utc_day_range(trips, timestamp_column)
     run_feature_job(trips, root, fn, keys, timestamp_column, a, b, ["yyyy_mm"])
-    return run_feature_job(trips, root, fn, keys, timestamp_column, b, c, ["yyyy_mm"])
+    return run_feature_job(trips, root, fn, keys, timestamp_column, b, c, ["yyyy_mm"], table_name)
 
 
 def pickup_feature_job(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None,
-                       timestamp_column: str = "tpep_pickup_datetime", table_root: str | None = None) -> DataFrame:
+                       timestamp_column: str = "tpep_pickup_datetime", table_root: str | None = None,
+                       table_name: str = "features.trip_pickups") -> DataFrame:
     """Pickup window features merged into a table keyed by (zip, window end).
 
     Runs with the same ``table_root`` add to one table. With no range given, the whole span is
     processed as two consecutive runs.
     """
-    return _window_job(spark, data_dir, pickup_features_fn, "pickup-features", timestamp_column, start, end, table_root)
+    return _window_job(spark, data_dir, pickup_features_fn, "pickup-features", timestamp_column, start, end, table_root, table_name)
 
 
 def dropoff_feature_job(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None,
-                        timestamp_column: str = "tpep_pickup_datetime", table_root: str | None = None) -> DataFrame:
+                        timestamp_column: str = "tpep_pickup_datetime", table_root: str | None = None,
+                        table_name: str = "features.trip_dropoffs") -> DataFrame:
     """Dropoff window features merged into a table keyed by (zip, window end)."""
-    return _window_job(spark, data_dir, dropoff_features_fn, "dropoff-features", timestamp_column, start, end, table_root)
+    return _window_job(spark, data_dir, dropoff_features_fn, "dropoff-features", timestamp_column, start, end, table_root, table_name)

@@ -129,7 +129,8 @@ def model_roundtrip(spark: SparkSession, data_dir: str, model_version: int = 1)
     return rows.select("StockCode", "prediction")
 
 
-def _length_mean_vectors(docs: DataFrame, id_cols: list[str], text_col: str, vectors: DataFrame, dim: int) -> DataFrame:
+def length_mean_vectors(docs: DataFrame, id_cols: list[str], text_col: str, vectors: DataFrame, dim: int) -> DataFrame:
+    """Sum of the word vectors of a text, without stop words, divided by the number of its words."""
     tokens = T.drop_listed(T.ascii_word_tokens(F.col(text_col)), text_ops.english_stopwords(), case_sensitive=False)
     with_tokens = docs.withColumn("_tokens", tokens)
     return embed.pooled_word_vectors(with_tokens, id_cols, "_tokens", vectors, dim, "all")
@@ -139,9 +140,9 @@ def keyword_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     vectors, _, dim = load_word_vectors(spark, data_dir)
     inp = Inputs(spark, data_dir)
     queries = inp.search_requests().select("query_text").where(F.col("query_text").isNotNull()).distinct()
-    q = _length_mean_vectors(queries, ["query_text"], "query_text", vectors, dim)
+    q = length_mean_vectors(queries, ["query_text"], "query_text", vectors, dim)
     products = text_ops.description_regex_tokens(inp.invoice_lines()).select("StockCode", "Description")
-    p = _length_mean_vectors(products, ["StockCode", "Description"], "Description", vectors, dim)
+    p = length_mean_vectors(products, ["StockCode", "Description"], "Description", vectors, dim)
     return q, p
 
 
@@ -248,12 +249,12 @@ def keyword_answerer(spark: SparkSession, data_dir: str, k: int = 5):
     vectors, _, dim = load_word_vectors(spark, data_dir)
     vectors = vectors.persist()
     products = text_ops.description_regex_tokens(Inputs(spark, data_dir).invoice_lines()).select("StockCode", "Description")
-    p = _length_mean_vectors(products, ["StockCode", "Description"], "Description", vectors, dim).persist()
+    p = length_mean_vectors(products, ["StockCode", "Description"], "Description", vectors, dim).persist()
 
     def answer(requests: DataFrame) -> DataFrame:
         live = requests.where(F.col("query_text").isNotNull())
         texts = live.select("query_text").distinct()
-        q = _length_mean_vectors(texts, ["query_text"], "query_text", vectors, dim)
+        q = length_mean_vectors(texts, ["query_text"], "query_text", vectors, dim)
         top = dense_topk(q, p, "query_text", ["StockCode", "Description"], metric="cosine", k=k)
         ranked = top.select(F.col("q0").alias("query_text"), "rank", F.col("c0").alias("StockCode"),
                             F.col("c1").alias("Description"), "score")

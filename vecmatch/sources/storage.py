@@ -53,6 +53,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
 
 
+def remove_own_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling run made itself."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def write_small_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file through the Hadoop FileSystem API (temporary file, then rename)."""
     jvm = spark.sparkContext._jvm
