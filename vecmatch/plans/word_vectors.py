@@ -204,10 +204,11 @@ def search_topk_products(spark: SparkSession, data_dir: str, threshold: float |
 
 def embed_texts(docs: DataFrame, id_col: str, tokens_col: str, method: str, word_vectors: DataFrame | None = None,
                 unk_word: str = "unk", text_col: str | None = None, encoder_factory=None,
-                encoder_mode: str = "cls") -> DataFrame:
+                encoder_mode: str = "cls", ngram_range: tuple[int, int] = (1, 1), min_df: int = 1) -> DataFrame:
     """Embed a corpus by ``method``.
 
-    ``bow`` and ``tfidf`` return the long table ``(id, term, weight)``; ``word_vectors``
+    ``bow`` and ``tfidf`` return the long table ``(id, term, weight)``, whose terms are runs of
+    ``ngram_range`` words that at least ``min_df`` documents hold; ``word_vectors``
     returns ``(id, vector)``, the mean of known word vectors with the ``unk`` fallback;
     ``encoder`` returns ``(id, vector)`` from a caller-supplied transformer encoder applied to
     the cleaned ``text_col`` (see :mod:`vecmatch.operators.encoder`).
@@ -217,11 +218,11 @@ def embed_texts(docs: DataFrame, id_col: str, tokens_col: str, method: str, word
             raise ValueError("the encoder method needs text_col and encoder_factory")
         cleaned = docs.select(id_col, T.clean_text(F.col(text_col)).alias("_text"))
         return encoder_embed(cleaned, id_col, "_text", encoder_factory, encoder_mode)
-    if method == "bow":
-        return embed.term_counts(docs, id_col, tokens_col).select(id_col, "term", F.col("count").cast("double").alias("weight"))
-    if method == "tfidf":
-        n = docs.count()
-        return embed.tfidf(embed.term_counts(docs, id_col, tokens_col), id_col, n)
+    if method in ("bow", "tfidf"):
+        counts = embed.ngram_counts(docs, id_col, tokens_col, *ngram_range, min_df).withColumnRenamed("ngram", "term")
+        if method == "tfidf":
+            return embed.tfidf(counts, id_col, docs.count())
+        return counts.select(id_col, "term", F.col("count").cast("double").alias("weight"))
     if method == "word_vectors":
         if word_vectors is None:
             raise ValueError("word_vectors is required for this method")
@@ -233,11 +234,12 @@ def embed_texts(docs: DataFrame, id_col: str, tokens_col: str, method: str, word
     raise ValueError(f"unknown embedding method {method!r}; expected bow, tfidf, word_vectors or encoder")
 
 
-def text_embedding_dispatch(spark: SparkSession, data_dir: str, method: str = "word_vectors") -> DataFrame:
+def text_embedding_dispatch(spark: SparkSession, data_dir: str, method: str = "word_vectors",
+                            ngram_range: tuple[int, int] = (1, 1), min_df: int = 1) -> DataFrame:
     """Product descriptions embedded by the chosen method (pretrained word vectors by default)."""
     vectors, _, _ = load_word_vectors(spark, data_dir)
     feats = Inputs(spark, data_dir).product_features()
-    return embed_texts(feats, "StockCode", "description_preprocessed", method, vectors)
+    return embed_texts(feats, "StockCode", "description_preprocessed", method, vectors, ngram_range=ngram_range, min_df=min_df)
 
 
 def keyword_answerer(spark: SparkSession, data_dir: str, k: int = 5):
