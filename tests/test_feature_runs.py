@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vecmatch.functions.text import clean_text
 from vecmatch.operators.ann import ivf_cosine_topk
 from vecmatch.operators.prep import QUANTITY_PATTERN
-from vecmatch.plans.feature_jobs import pickup_feature_job
+from vecmatch.plans.feature_jobs import dropoff_feature_job, pickup_feature_job
 from vecmatch.plans.product_vectors import product_vector_normalize
 from vecmatch.plans.word_vectors import word_vectors_load
 from vecmatch.sources.keyed_table import KeyCheckError, KeyedTable
@@ -24,8 +24,14 @@ def test_consecutive_runs_equal_one_run(spark, sf001, scratch):
     named = spark.table("features.trip_pickups").select(*one.columns)
     assert sorted(map(str, named.collect())) == sorted(map(str, one.collect()))
     assert list_dirs(spark, f"{scratch}/two/_staging") == []
-    with pytest.raises(ValueError, match="both"):
-        pickup_feature_job(spark, sf001, start=a)
+
+
+@pytest.mark.parametrize("job", [pickup_feature_job, dropoff_feature_job])
+def test_runs_with_one_bound_cover_all_time(spark, sf001, scratch, job):
+    middle = "2023-07-01 10:10:00"
+    job(spark, sf001, end=middle, table_root=f"{scratch}/two")
+    two = job(spark, sf001, start=middle, table_root=f"{scratch}/two")
+    assert sorted(map(str, two.collect())) == sorted(map(str, job(spark, sf001).collect()))
 
 
 def test_nothing_is_written_for_repeated_keys(spark, scratch):

@@ -38,6 +38,7 @@ def _bag(rows):
 
 @pytest.mark.parametrize("name, job", [
     ("invoice_null_profile", invoices.invoice_null_profile),
+    ("basket_cooccurrence_top_partners", invoices.basket_cooccurrence_top_partners),
     ("stopword_table_ingest", invoices.stopword_table_ingest),
     ("trip_valid_range_filter", trips.trip_valid_range_filter),
     ("fare_weighted_mse", trips.fare_weighted_mse),

@@ -4,13 +4,13 @@ import re
 from itertools import accumulate
 
 import numpy as np
-from pyspark.ml.feature import StopWordsRemover
+import pytest
 from pyspark.sql import functions as F
 
 from vecmatch.operators.ann import ivf_cosine_topk
 from vecmatch.operators.lsh import candidate_pairs
 from vecmatch.operators.ordering import running_sums
-from vecmatch.plans.text_index import build_text_index, search_text_index
+from vecmatch.plans.text_index import TextIndex
 
 
 def test_recall_of_the_inverted_file(spark):
@@ -45,25 +45,44 @@ def test_running_sums_continue_over_ranges(spark):
     assert got == {(g, 499 - k): n for g in ("a", "b") for k, n in enumerate(before)}
 
 
-def test_text_search_matches_brute_force(spark, scratch):
-    words = {"red": [1.0, 0.2], "mug": [0.1, 1.0], "lamp": [-1.0, 0.3], "blue": [0.7, -0.9]}
+@pytest.fixture()
+def text_index(spark, scratch):
+    words = spark.createDataFrame(list(WORDS.items()), "word string, vector array<double>")
+    return TextIndex(spark, scratch).create(words, spark.createDataFrame([("the",)], "stopword string"))
+
+
+WORDS = {"red": [1.0, 0.2], "mug": [0.1, 1.0], "lamp": [-1.0, 0.3], "blue": [0.7, -0.9], "unk": [0.3, 0.3]}
+
+
+def test_text_search_matches_brute_force(spark, text_index):
     texts = {"A": "Red MUG", "B": "the blue lamp", "C": "lamp, lamp", "D": "unheard words", "E": "", "F": "red mug"}
     products = spark.createDataFrame(list(texts.items()), "StockCode string, Description string")
-    build_text_index(products, spark.createDataFrame(list(words.items()), "word string, vector array<double>"), 2, scratch)
-    asked = ["a red lamp", "blue", "nothing known", ""]
+    text_index.append(products.where("StockCode < 'C'")).append(products.where("StockCode >= 'C'"), "cosine")
+    asked = ["a red lamp", "blue", "nothing known", "", "the"]
     queries = spark.createDataFrame([(q,) for q in [*asked, "blue", None]], "query_text string")
-    got = {(r["query_text"], r["rank"]): (r["StockCode"], r["Description"], r["score"])
-           for r in search_text_index(queries.repartition(2), scratch, k=3).collect()}
-
-    stop = set(StopWordsRemover.loadDefaultStopWords("english"))
 
     def unit(text):
-        known = [words[w] for w in re.findall(r"\w+", text.lower()) if w not in stop and w in words]
-        total = np.sum(known, axis=0) if known else np.zeros(2)
-        return total / (np.linalg.norm(total) or 1)
-
-    want = {}
-    for q in asked:
-        ranked = sorted((-round(float(unit(q) @ unit(t)), 6), code) for code, t in texts.items())[:3]
-        want |= {(q, i): (code, texts[code], -s) for i, (s, code) in enumerate(ranked, 1)}
-    assert got == want
+        total = np.sum([WORDS[w] for w in re.findall(r"\w+", text.lower()) if w in WORDS] or [WORDS["unk"]], axis=0)
+        return total / np.linalg.norm(total)
+
+    for threshold, topn in ((0.8, 3), (None, 2), (0.1, None)):
+        want = {}
+        for q in asked:
+            scored = sorted((-round(float(unit(q) @ unit(t)), 6), code) for code, t in texts.items())
+            kept = [x for x in scored if threshold is None or -x[0] >= threshold][:topn]
+            want |= {(q, i): (code, texts[code], -s) for i, (s, code) in enumerate(kept, 1)}
+        found = TextIndex(spark, text_index.root).search(queries.repartition(2), threshold, topn)
+        assert {(r["query_text"], r["rank"]): (r["StockCode"], r["match_text"], r["score"]) for r in found.collect()} == want
+
+
+def test_text_index_refuses_and_clears(spark, text_index):
+    one = spark.createDataFrame([("A", "red")], "StockCode string, Description string")
+    text_index.append(one)
+    with pytest.raises(ValueError, match="metric"):
+        text_index.append(spark.createDataFrame([("B", "red")], one.schema), "l2")
+    with pytest.raises(ValueError, match="already"):
+        text_index.append(spark.createDataFrame([("A", "blue")], one.schema))
+    text_index.clear()
+    asked = one.select(F.col("Description").alias("query_text"))
+    assert text_index.search(asked).count() == 0
+    assert text_index.append(one).search(asked).count() == 1

@@ -22,9 +22,11 @@ def test_invoice_csv_all_text(spark, tmp_path):
 def test_typed_csv_index_column(spark, tmp_path):
     path = tmp_path / "trips.csv"
     path.write_text("idx,fare,zip\n0,1.5,10001\n1,2.0,10002\n")
-    df = read_typed_csv(spark, str(path))
+    df = read_typed_csv(spark, str(path), index_name="row_id")
     assert df.columns == ["row_id", "fare", "zip"]
-    assert dict(df.dtypes)["fare"] == "double" and dict(df.dtypes)["zip"] == "int"
+    assert dict(df.dtypes)["fare"] == "double" and dict(df.dtypes)["zip"] == "bigint"
+    with pytest.raises(ValueError, match="csv"):
+        read_typed_csv(spark, str(path), "parquet")
 
 
 def test_save_table_overwrite_and_error(spark, tmp_path):

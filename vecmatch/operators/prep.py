@@ -143,13 +143,18 @@ def distinct_purchases(lines: DataFrame) -> DataFrame:
 
 
 def latest_purchases(lines: DataFrame, n: int = 10) -> DataFrame:
-    """Each customer's latest ``n`` purchases ``(CustomerID, StockCode, recency)``, 1 = latest.
+    """Each customer's latest ``n`` purchases ``(CustomerID, StockCode, recency)``, 1 = latest."""
+    return latest_rows(distinct_purchases(lines), n)
+
+
+def latest_rows(purchases: DataFrame, n: int) -> DataFrame:
+    """The latest ``n`` of each customer's distinct purchases, as :func:`latest_purchases` returns them.
 
     A ``row_number`` filter is planned as a partial and final top-n, so even a customer holding
     a large share of all purchases contributes only ``n`` rows per partition to the shuffle.
     """
     w = Window.partitionBy("CustomerID").orderBy(*[F.col(c).desc() for c in PURCHASE_ORDER])
-    ranked = distinct_purchases(lines).withColumn("recency", F.row_number().over(w))
+    ranked = purchases.withColumn("recency", F.row_number().over(w))
     return ranked.where(F.col("recency") <= n).select("CustomerID", "StockCode", "recency")
 
 

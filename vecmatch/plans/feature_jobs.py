@@ -13,7 +13,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vecmatch.functions.timeutil import MICROS_PER_DAY, parse_invoice_time, utc_instant
+from vecmatch.functions.timeutil import parse_invoice_time, utc_instant
 from vecmatch.operators import temporal as TP
 from vecmatch.operators import text as text_ops
 from vecmatch.plans.catalog import Inputs
@@ -55,41 +55,27 @@ def product_features_fn(stopwords: DataFrame) -> FeatureFn:
     return fn
 
 
-def _shift(ts: str, minutes: int) -> str:
-    return (datetime.fromisoformat(ts) + timedelta(minutes=minutes)).isoformat(sep=" ")
+def _window_features_fn(features: FeatureFn, minutes: int) -> FeatureFn:
+    """``features`` as the complete windows of known zips that end in (start, end].
 
+    Rows are read from ``minutes``, the length of a window, before ``start``. An absent or empty bound
+    is not applied; without ``end``, the windows still open after the last row are written too.
+    """
 
-def pickup_features_fn(df: DataFrame, timestamp_column: str, start: str | None, end: str | None) -> DataFrame:
-    """Complete pickup windows ending in (start, end]; null zips are not written."""
-    feats = TP.pickup_window_features(df, timestamp_column, _shift(start, -60), end)
-    return feats.where(
-        F.col("zip").isNotNull()
-        & (F.col(timestamp_column) > utc_instant(start))
-        & (F.col(timestamp_column) <= utc_instant(end))
-    )
+    def fn(df: DataFrame, timestamp_column: str, start: str | None, end: str | None) -> DataFrame:
+        first = (datetime.fromisoformat(start) - timedelta(minutes=minutes)).isoformat(sep=" ") if start else None
+        found = features(df, timestamp_column, first, end).where(F.col("zip").isNotNull())
+        if start:
+            found = found.where(F.col(timestamp_column) > utc_instant(start))
+        if end:
+            found = found.where(F.col(timestamp_column) <= utc_instant(end))
+        return found
 
+    return fn
 
-def dropoff_features_fn(df: DataFrame, timestamp_column: str, start: str | None, end: str | None) -> DataFrame:
-    """Complete dropoff windows ending in (start, end]; null zips are not written."""
-    feats = TP.dropoff_window_features(df, timestamp_column, _shift(start, -30), end)
-    return feats.where(
-        F.col("zip").isNotNull()
-        & (F.col(timestamp_column) > utc_instant(start))
-        & (F.col(timestamp_column) <= utc_instant(end))
-    )
 
-
-def _utc_day_range(df: DataFrame, column: str, parse=None) -> tuple[str, str, str]:
-    """Whole UTC days covering ``column`` with a day of margin at the end, and a middle day."""
-    c = parse(F.col(column)) if parse else F.col(column)
-    day = F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(MICROS_PER_DAY)).cast("int"))
-    row = df.agg(F.min(day).alias("lo"), F.max(day).alias("hi")).first()
-    if row["lo"] is None:
-        raise ValueError(f"no usable values in {column}")
-    lo = datetime(row["lo"].year, row["lo"].month, row["lo"].day)
-    hi = datetime(row["hi"].year, row["hi"].month, row["hi"].day) + timedelta(days=2)
-    mid = lo + timedelta(days=max(1, (hi - lo).days // 2))
-    return lo.isoformat(sep=" "), mid.isoformat(sep=" "), hi.isoformat(sep=" ")
+pickup_features_fn = _window_features_fn(TP.pickup_window_features, 60)
+dropoff_features_fn = _window_features_fn(TP.dropoff_window_features, 30)
 
 
 def _wall_day_range(df: DataFrame, column: str) -> tuple[str, str, str]:
@@ -134,16 +120,9 @@ def product_feature_incremental_merge(spark: SparkSession, data_dir: str) -> Dat
 
 def _window_job(spark: SparkSession, data_dir: str, fn: FeatureFn, name: str, timestamp_column: str,
                 start: str | None, end: str | None, table_root: str | None, table_name: str) -> DataFrame:
-    if (start is None) != (end is None):
-        raise ValueError("give both start and end, or neither")
-    trips = Inputs(spark, data_dir).taxi_trips()
     root = table_root or new_work_dir(spark, name)
-    keys = f"zip, {timestamp_column}"
-    if start and end:
-        return run_feature_job(trips, root, fn, keys, timestamp_column, start, end, ["yyyy_mm"], table_name)
-    a, b, c = _utc_day_range(trips, timestamp_column)
-    run_feature_job(trips, root, fn, keys, timestamp_column, a, b, ["yyyy_mm"])
-    return run_feature_job(trips, root, fn, keys, timestamp_column, b, c, ["yyyy_mm"], table_name)
+    trips = Inputs(spark, data_dir).taxi_trips()
+    return run_feature_job(trips, root, fn, f"zip, {timestamp_column}", timestamp_column, start, end, ["yyyy_mm"], table_name)
 
 
 def pickup_feature_job(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None,
@@ -151,8 +130,8 @@ def pickup_feature_job(spark: SparkSession, data_dir: str, start: str | None = N
                        table_name: str = "features.trip_pickups") -> DataFrame:
     """Pickup window features merged into a table keyed by (zip, window end).
 
-    Runs with the same ``table_root`` add to one table. With no range given, the whole span is
-    processed as two consecutive runs.
+    Runs with the same ``table_root`` add to one table. An absent ``start`` or ``end`` is not applied,
+    so consecutive runs that cover all time give the same table as one run without bounds.
     """
     return _window_job(spark, data_dir, pickup_features_fn, "pickup-features", timestamp_column, start, end, table_root, table_name)
 

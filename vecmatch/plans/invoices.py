@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType, StructType
 
 from vecmatch.operators import prep
 from vecmatch.operators import text as text_ops
+from vecmatch.operators.baskets import shared_baskets, top_partners
 from vecmatch.plans.catalog import Inputs
 from vecmatch.sources.storage import new_work_dir
 from vecmatch.sources.tables import INVOICE_TEXT_SCHEMA, save_table
@@ -74,3 +75,11 @@ def customer_purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame
 def product_holdout_split(spark: SparkSession, data_dir: str, seed: str = "holdout", fraction: float = 0.2) -> DataFrame:
     """Stable train/validation assignment of every product code (about 20% validation)."""
     return prep.holdout_split(Inputs(spark, data_dir).invoice_lines(), "StockCode", seed, fraction)
+
+
+def basket_cooccurrence_top_partners(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """For each product, the ``n`` products most often bought in the same invoice; cancellations don't count."""
+    lines = Inputs(spark, data_dir).invoice_lines().where(~F.col("InvoiceNo").startswith("C"))
+    return top_partners(shared_baskets(lines, "InvoiceNo", "StockCode"), n).select(
+        F.col("item").alias("StockCode"), "rank", F.col("partner").alias("partner_code"), "shared_invoices"
+    )

@@ -543,7 +543,18 @@ WHERE r.rn BETWEEN 2 AND 6
 CUSTOMER_HISTORY_RECOMMEND_SQL = _history_recommend_sql(recent=False)
 CUSTOMER_RECENT_HISTORY_RECOMMEND_SQL = _history_recommend_sql(recent=True)
 
+BASKET_COOCCURRENCE_TOP_PARTNERS_SQL = """
+WITH basket AS (SELECT DISTINCT InvoiceNo, StockCode FROM invoice_lines WHERE InvoiceNo NOT LIKE 'C%'),
+pairs AS (
+  SELECT a.StockCode, b.StockCode AS partner_code, count(*) AS shared_invoices
+  FROM basket a JOIN basket b USING (InvoiceNo) WHERE a.StockCode <> b.StockCode GROUP BY ALL)
+SELECT StockCode, CAST(rank AS INTEGER) AS rank, partner_code, shared_invoices FROM (
+  SELECT *, row_number() OVER (PARTITION BY StockCode ORDER BY shared_invoices DESC, partner_code) AS rank FROM pairs)
+WHERE rank <= 5
+"""
+
 ORACLE_SQL = {
+    "basket_cooccurrence_top_partners": BASKET_COOCCURRENCE_TOP_PARTNERS_SQL,
     "invoice_null_profile": INVOICE_NULL_PROFILE_SQL,
     "stopword_table_ingest": STOPWORD_SET_SQL,
     "trip_valid_range_filter": VALID_TRIPS_SQL,

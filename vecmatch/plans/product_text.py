@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vecmatch.functions.vectors import round_score
 from vecmatch.operators import embed
 from vecmatch.operators import text as text_ops
+from vecmatch.operators.components import connected_components
 from vecmatch.operators.lsh import near_duplicate_sets
 from vecmatch.operators.similarity import rank_within, sparse_dot_above, sparse_topk_auto
 from vecmatch.plans.catalog import Inputs
@@ -125,6 +126,27 @@ def duplicate_description_products(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
+def product_near_duplicate_groups(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Products whose descriptions are nearly the same, directly or through others, under one code.
+
+    Products are linked at a TF-IDF cosine of at least ``threshold`` (above 0, at most 1). Equal
+    descriptions are grouped first, so only one of each is compared with others. A product without a
+    link is a group of its own.
+    """
+    feats, weights, _ = _product_tfidf(spark, data_dir)
+    tokens = "description_preprocessed"
+    worded = feats.join(weights.select("StockCode").distinct(), "StockCode", "left_semi")
+    first = worded.groupBy(tokens).agg(F.min("StockCode").alias("first")).persist()
+    kept = weights.join(first.select(F.col("first").alias("StockCode")), "StockCode", "left_semi")
+    pairs = sparse_dot_above(kept.withColumnRenamed("StockCode", "a"), kept.withColumnRenamed("StockCode", "b"),
+                             "a", "b", threshold - 5e-7, exclude_self=True)
+    component = connected_components(pairs.where(round_score(F.col("dot")) >= threshold), "a", "b")
+    named = first.join(component, F.col("first") == F.col("node"), "left").select(tokens, F.coalesce("component", "first").alias("group_code"))
+    grouped = worded.select("StockCode", tokens).join(named, tokens).select("StockCode", "group_code")
+    codes = feats.select("StockCode").join(grouped, "StockCode", "left").select("StockCode", F.coalesce("group_code", "StockCode").alias("group_code"))
+    return codes.join(codes.groupBy("group_code").agg(F.count(F.lit(1)).alias("n_codes")), "group_code").select("StockCode", "group_code", "n_codes")
+
+
 def approx_description_near_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
     """Pairs of products whose preprocessed token sets are nearly identical (MinHash LSH)."""
     feats = Inputs(spark, data_dir).product_features()

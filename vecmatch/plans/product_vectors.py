@@ -110,7 +110,7 @@ def product_vector_recommend(spark: SparkSession, data_dir: str, n: int = 5) ->
     ).select("StockCode", "rank", "match_code", "description", "score")
 
 
-def _customer_vectors(purchases: DataFrame, vectors: DataFrame, dim: int = 32) -> DataFrame:
+def customer_vectors(purchases: DataFrame, vectors: DataFrame, dim: int = 32) -> DataFrame:
     """Mean vector of each customer's purchases (repeats counted) over products with a vector.
 
     Purchases are first counted per (customer, product), so a heavy buyer contributes one row
@@ -136,19 +136,24 @@ def _distinct_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_history_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """One taste vector per customer: the mean of the vectors of all products they bought."""
-    return _customer_vectors(_distinct_purchases(spark, data_dir), _current(spark, data_dir))
+    return customer_vectors(_distinct_purchases(spark, data_dir), _current(spark, data_dir))
 
 
 def _recent_purchases(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     return prep.latest_purchases(Inputs(spark, data_dir).invoice_lines(), n).select("CustomerID", "StockCode")
 
 
+def nearest_products(customers: DataFrame, vectors: DataFrame, n: int = 5) -> DataFrame:
+    """``CustomerID, rank, StockCode, score``: the ``n`` nearest products after each customer's first hit."""
+    top = dense_topk(customers, vectors, "CustomerID", "StockCode", metric="cosine", k=n, skip_first=True)
+    return top.select(F.col("q0").alias("CustomerID"), "rank", F.col("c0").alias("StockCode"), "score")
+
+
 def _recommend_for(customers: DataFrame, spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    cur = _current(spark, data_dir)
-    top = dense_topk(customers, cur, "CustomerID", "StockCode", metric="cosine", k=n, skip_first=True)
-    return top.select(F.col("q0").alias("CustomerID"), "rank", F.col("c0").alias("match_code"), "score").join(
-        _descriptions(spark, data_dir), "match_code", "left"
-    ).select("CustomerID", "rank", F.col("match_code").alias("StockCode"), "description", "score")
+    descriptions = _descriptions(spark, data_dir).withColumnRenamed("match_code", "StockCode")
+    return nearest_products(customers, _current(spark, data_dir), n).join(descriptions, "StockCode", "left").select(
+        "CustomerID", "rank", "StockCode", "description", "score"
+    )
 
 
 def customer_history_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +163,7 @@ def customer_history_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_recent_history_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products recommended from the mean vector of each customer's latest ten purchases."""
-    vecs = _customer_vectors(_recent_purchases(spark, data_dir), _current(spark, data_dir))
+    vecs = customer_vectors(_recent_purchases(spark, data_dir), _current(spark, data_dir))
     return _recommend_for(vecs, spark, data_dir)
 
 

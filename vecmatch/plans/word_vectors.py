@@ -67,8 +67,8 @@ def description_vectors_length_mean(spark: SparkSession, data_dir: str) -> DataF
     return pooled.select("StockCode", "Description", "vector")
 
 
-def _inference_rows(spark: SparkSession, data_dir: str, vectors: DataFrame, dim: int, model_version: int,
-                    inference_time: str) -> DataFrame:
+def inference_rows(spark: SparkSession, data_dir: str, vectors: DataFrame, dim: int, model_version: int,
+                   inference_time: str) -> DataFrame:
     """Keys of complete lines, their features by key, and the mean known-word vector."""
     inp = Inputs(spark, data_dir)
     keys = text_ops.complete_lines(inp.invoice_lines()).select("StockCode").distinct()
@@ -87,7 +87,7 @@ def product_embedding_inference(spark: SparkSession, data_dir: str, model_versio
                                 inference_time: str = DEFAULT_INFERENCE_TIME) -> DataFrame:
     """Each sold product's mean word vector, stamped with model version and inference time."""
     vectors, _, dim = load_word_vectors(spark, data_dir)
-    rows = _inference_rows(spark, data_dir, vectors, dim, model_version, inference_time)
+    rows = inference_rows(spark, data_dir, vectors, dim, model_version, inference_time)
     out = new_work_dir(spark, "product-embeddings")
     return save_table(rows, "retail", "product_embeddings", f"{out}/product_embeddings", database_location=f"{out}/db")
 
@@ -125,7 +125,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str, model_version: int = 1)
     loaded, spec = model_store.load_vector_model(fresh, root, model_version)
     if spec["lookup_key"] != "StockCode" or spec["features"] != ["description_preprocessed"]:
         raise ValueError(f"unexpected lookup spec {spec}")
-    rows = _inference_rows(fresh, data_dir, loaded, dim, model_version, DEFAULT_INFERENCE_TIME)
+    rows = inference_rows(fresh, data_dir, loaded, dim, model_version, DEFAULT_INFERENCE_TIME)
     return rows.select("StockCode", "prediction")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 # All-text schema of an invoice upload plus its origin columns.
@@ -34,11 +35,19 @@ def read_invoice_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
-def read_typed_csv(spark: SparkSession, paths: str | list[str], index_name: str = "row_id") -> DataFrame:
-    """CSV files with inferred column types; the first column becomes the row index."""
-    df = spark.read.option("header", True).option("inferSchema", True).csv(paths)
-    first = df.columns[0]
-    return df.withColumnRenamed(first, index_name)
+def read_typed_csv(spark: SparkSession, paths: str | list[str], fmt: str = "csv", index_name: str | None = None) -> DataFrame:
+    """All rows of CSV files with a header, as one table whose column types follow from the values.
+
+    Whole numbers become ``bigint``, other numbers ``double``, days and times ``timestamp`` (in UTC where
+    the text names no zone); all else stays text. The first column, the row's index, is called
+    ``index_name`` if given. Only the format ``csv`` is known.
+    """
+    if fmt != "csv":
+        raise ValueError(f"only csv files can be loaded, not {fmt!r}")
+    df = spark.read.options(header=True, inferSchema=True, timeZone="UTC").csv(paths)
+    wide = {"int": "bigint", "date": "timestamp"}
+    typed = df.select(*[F.col(f"`{c}`").cast(wide.get(kind, kind)).alias(c) for c, kind in df.dtypes])
+    return typed.withColumnRenamed(df.columns[0], index_name) if index_name else typed
 
 
 def save_table(

@@ -24,8 +24,11 @@ INDEX_METRICS = ("cosine", "l2")
 
 
 class VectorIndex:
-    def __init__(self, spark: SparkSession, root: str):
+    """The index at ``root``; ``extra`` names text columns that are stored beside each vector."""
+
+    def __init__(self, spark: SparkSession, root: str, extra: tuple[str, ...] = ()):
         self.spark = spark
+        self.extra = extra
         self.root = root.rstrip("/")
 
     def meta(self) -> dict | None:
@@ -61,9 +64,9 @@ class VectorIndex:
             raise FileNotFoundError(f"no index at {self.root}")
         segs = self._segments()
         if not segs:
-            return self.spark.createDataFrame([], "StockCode string, vector array<double>, metric string")
+            return self.spark.createDataFrame([], ", ".join(["StockCode string, vector array<double>, metric string", *(f"{c} string" for c in self.extra)]))
         paths = [f"{self.root}/seg={s}" for s in segs]
-        return self.spark.read.parquet(*paths).select("StockCode", "vector", F.lit(meta["metric"]).alias("metric"))
+        return self.spark.read.parquet(*paths).select("StockCode", "vector", F.lit(meta["metric"]).alias("metric"), *self.extra)
 
     def append(self, batch: DataFrame, metric: str | None = None, id_col: str = "StockCode", vector_col: str = "vector") -> DataFrame:
         """Add a batch of ``(id, vector)`` rows; rejects another metric, dimension or a present id."""
@@ -72,7 +75,7 @@ class VectorIndex:
             raise FileNotFoundError(f"no index at {self.root}; create it first")
         if metric is not None and metric != meta["metric"]:
             raise ValueError(f"index metric is {meta['metric']}, batch declares {metric}")
-        rows = batch.select(F.col(id_col).alias("StockCode"), F.col(vector_col).cast("array<double>").alias("vector"))
+        rows = batch.select(F.col(id_col).alias("StockCode"), F.col(vector_col).cast("array<double>").alias("vector"), *self.extra)
         bad_dim = rows.where(F.col("vector").isNull() | (F.size("vector") != meta["dim"])).limit(1).collect()
         if bad_dim:
             raise ValueError(f"vector of another dimension than {meta['dim']} for {bad_dim[0][0]!r}")
