@@ -20,6 +20,8 @@ from vecmatch.sources.storage import shared_root
 FIT_VECTORS = 20_000
 #: Vectors of a list that one task scans, at most; larger lists are divided.
 LIST_BLOCK = 4096
+#: Queries that scan a list together.
+QUERIES_AT_ONCE = 256
 #: Numbers added to the partial distances between two tests.
 COLUMNS = 16
 
@@ -77,25 +79,40 @@ class Space:
         return int(np.quantile(met, recall, method="higher")) + 1
 
 
-def scan(query: np.ndarray, items: np.ndarray, k: int, significance: float = 2.1) -> np.ndarray:
-    """Positions of the items that may be among the ``k`` nearest, all of their numbers compared.
+def scan(queries: np.ndarray, items: np.ndarray, k: int, significance: float = 2.1) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (query, item), as positions, that may be among a query's ``k`` nearest, all numbers compared.
 
-    The first items give a bound. After ``d`` of ``D`` numbers, a candidate with partial distance
+    The first items give each query a bound. After ``d`` of ``D`` numbers, a pair with partial distance
     ``p`` is given up if ``p > bound * d / D * (1 + significance / sqrt(d)) ** 2``: were it within
     the bound, a random rotation would rarely put so much of its distance into ``d`` numbers.
     """
-    size = len(query)
+    size = queries.shape[1]
     if len(items) <= k:
-        return np.arange(len(items))
-    bound = np.partition(((items[: 8 * k] - query) ** 2).sum(axis=1), k - 1)[k - 1] * (1 + 1e-9)
-    left, partial = np.arange(len(items)), np.zeros(len(items))
+        return tuple(x.ravel() for x in np.indices((len(queries), len(items))))
+    rounding = 1e-9 * (queries**2).sum(axis=1, keepdims=True)
+    bound = np.partition(_distances(queries, items[: 8 * k]), k - 1, axis=1)[:, k - 1 : k] + rounding
+    partial, pairs = np.zeros((len(queries), len(items))), None
     for at in range(0, size, COLUMNS):
-        partial = partial + ((items[left, at : at + COLUMNS] - query[at : at + COLUMNS]) ** 2).sum(axis=1)
         seen = min(at + COLUMNS, size)
         limit = bound if seen == size else bound * seen / size * (1 + significance / np.sqrt(seen)) ** 2
-        near = partial <= limit
-        left, partial = left[near], partial[near]
-    return left
+        if pairs is None:
+            # a matrix product costs less than picking out pairs, until few are left
+            partial += _distances(queries[:, at:seen], items[:, at:seen])
+            near = partial <= limit
+            if seen == size or np.count_nonzero(near) < near.size / 16:
+                pairs = np.nonzero(near)
+                partial = partial[pairs]
+        else:
+            asking, held = pairs
+            partial = partial + ((items[held, at:seen] - queries[asking, at:seen]) ** 2).sum(axis=1)
+            near = partial <= limit[asking, 0]
+            pairs, partial = (asking[near], held[near]), partial[near]
+    return pairs
+
+
+def _distances(queries: np.ndarray, items: np.ndarray) -> np.ndarray:
+    """Squared distance of each query to each item."""
+    return (queries**2).sum(axis=1)[:, None] + (items**2).sum(axis=1) - 2 * queries @ items.T
 
 
 def nearest_by_product(
@@ -148,19 +165,22 @@ def nearest_by_product(
     items = items.join(F.broadcast(sizes), "list").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")).drop("blocks")
 
     def score(asking: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        found = []
+        found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": "int64", "vec_id": "int64"})]
         if len(asking) and len(held):
-            held = held.sort_values("id")
             ids, exact = held["id"].to_numpy(), np.stack(held["v"])
             rotated = space.items(exact)
-            vectors = np.stack(asking["v"])
-            for query_id, v, q in zip(asking["id"], vectors, space.queries(vectors)):
-                near = scan(q, rotated, k + 1)  # the query itself may be among them
-                near = near[ids[near] != query_id]
-                products = (exact[near] * v).sum(axis=1)  # equal vectors get equal sums
-                best = np.lexsort((ids[near], -products))[:k]
-                found += zip([query_id] * len(best), ids[near][best].tolist(), products[best].tolist())
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
+            for at in range(0, len(asking), QUERIES_AT_ONCE):
+                part = asking.iloc[at : at + QUERIES_AT_ONCE]
+                query_ids, vectors = part["id"].to_numpy(), np.stack(part["v"])
+                query, near = scan(space.queries(vectors), rotated, k + 1)  # the query itself may be among them
+                other = ids[near] != query_ids[query]
+                query, near = query[other], near[other]
+                products = (exact[near] * vectors[query]).sum(axis=1)  # equal vectors get equal sums
+                order = np.lexsort((ids[near], -products, query))
+                query, near, products = query[order], near[order], products[order]
+                best = np.arange(len(query)) - np.searchsorted(query, query) < k
+                found.append(pd.DataFrame({"query_id": query_ids[query[best]], "vec_id": ids[near[best]], "score": products[best]}))
+        return pd.concat(found[1:] or found)
 
     def answer(asking: DataFrame, probes: int) -> DataFrame:
         # a list may be asked by more queries than a task should hold: they are dealt into shares
