@@ -98,6 +98,27 @@ def test_article_without_the_rest():
     assert [main_text(x) for x in (None, "", "<", "<p", "<nav>a</nav>")] == ["", "", "", "", ""]
 
 
+LONG = "This paragraph tells the story that the page is about, in enough words to be taken for it. " * 3
+
+
+@pytest.mark.parametrize("page", [
+    f'<body><article class="post category-search"><p>{LONG}</article>',
+    f'<body><article id="comment-policy"><p>{LONG}</article>',
+    f'<body class="no-sidebar search"><div><p>{LONG}</div>',
+    f'<body><div class="has-comments"><p>{LONG}</div><div class="comments">Nice.</div>',
+    f'<body><div class="widget"><p>{LONG}</div><div class="sidebar">Read this too.</div>',
+    f'<body><main class="widget"><p>{LONG}</main><div class="comments"><p>I like it a lot.</div>',
+])
+def test_names_do_not_hide_the_article(page):
+    assert main_text(page) == LONG.strip()
+
+
+def test_length_and_neighbours_outweigh_a_name():
+    page = '<body><article><p>{0}<p>{0}<div class="notice">{1}</div><p>{0}<p>{0}</article>'
+    assert main_text(page.format(LONG * 3, "Buy this now.")).count("Buy") == 0
+    assert main_text(page.format(LONG * 3, "Note well. " * 200)).count("Note") == 200
+
+
 def test_minimum_cut_keeps_a_weak_node_with_its_neighbours():
     assert minimum_cut([3.0, -0.5, 2.0, -4.0], [(0, 1, 1.0), (1, 2, 1.0), (2, 3, 1.0)]) == [True, True, True, False]
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S)
-_NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _RAW = {"script", "style", "noscript", "template", "svg", "iframe", "textarea", "select", "title", "canvas", "object"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _INLINE = {
@@ -34,10 +34,18 @@ _CLOSES = {
 }
 _CONTENT_TAGS = {"article", "main"}
 _OTHER_TAGS = {"nav", "footer", "aside", "form", "header", "button", "dialog", "menu"}
-_OTHER_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|modal|nav\w*|newsletter|notice"
-    r"|popup|promo\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])", re.I,
+#: Elements that hold the page or its article, whatever their names say.
+_FRAME_TAGS = _CONTENT_TAGS | {"html", "body"}
+_OTHER_WORD = (
+    r"(?:ads?|adverts?|advertis(?:ing|ements?)|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|modal|nav|navbar|navigation|newsletter|notice"
+    r"|popup|promo|promotions?|related|replies|search|share|sharing|sidebar|social|sponsor|sponsored|sponsors|subscribe|toolbar|widget)"
 )
+_PLACE_WORD = (
+    r"(?:area|bar|block|bottom|box|container|form|global|inner|items?|left|links?|list|main|outer|page|posts?|primary|right|secondary"
+    r"|section|site|slot|top|wrap|wrapper|\d+)"
+)
+#: A whole name that marks something else than the article: "comments", "cookie-notice" or "site-footer", not "no-sidebar".
+_OTHER_NAME = re.compile(rf"(?:{_PLACE_WORD}[_-]+)*{_OTHER_WORD}(?:[_-]+(?:{_OTHER_WORD}|{_PLACE_WORD}))*", re.I)
 
 
 class Block(NamedTuple):
@@ -48,6 +56,7 @@ class Block(NamedTuple):
     linked: float  # share of the characters inside links
     content: bool  # inside an element that marks the article
     other: int  # elements around it, inside the article's if there is one, that mark something else
+    named: bool = False  # whether the name of such an element does
 
 
 class Costs(NamedTuple):
@@ -58,14 +67,20 @@ class Costs(NamedTuple):
     linked: float = -4.0  # times the share of linked characters
     content: float = 4.0
     other: float = -9.0
+    named: float = -2.5  # long text, or text among content, outweighs it
     neighbour: float = 0.5
     same_parent: float = 1.0
 
 
 def read_blocks(page: str) -> list[Block]:
-    """Blocks of a page in order, white space inside each as one space; tolerates unclosed tags."""
+    """Blocks of a page in order, white space inside each as one space; tolerates unclosed tags.
+
+    The name of an element that holds most of the page's text says nothing about that text.
+    """
     blocks: list[Block] = []
-    stack: list[tuple[str, int, bool, int]] = []  # name, number, marks content, marks other
+    named: list[list[int]] = []  # for each block, the elements around it whose names mark something else
+    held: Counter[int] = Counter()  # characters in each element with such a name
+    stack: list[tuple[str, int, bool, int, bool]] = []  # name, number, marks content, marks other, has such a name
     pieces: list[str] = []
     linked = links = number = at = 0
 
@@ -77,6 +92,8 @@ def read_blocks(page: str) -> list[Block]:
             blocks.append(Block(
                 text, tuple(e[1] for e in stack), min(1.0, linked / len(text)), inside >= 0, sum(e[3] for e in stack[inside + 1 :])
             ))
+            named.append([e[1] for e in stack[inside + 1 :] if e[4]])
+            held.update({e[1]: len(text) for e in stack if e[4]})
         pieces.clear()
         linked = 0
 
@@ -112,11 +129,16 @@ def read_blocks(page: str) -> list[Block]:
                 stack.pop()
             if name not in _VOID:
                 number += 1
-                names = " ".join(filter(None, (x for m in _NAMES.findall(found[3]) for x in m))) if found[3] else ""
-                other = name in _OTHER_TAGS or bool(names and _OTHER_NAMES.search(names))
-                stack.append((name, number, name in _CONTENT_TAGS and not other, int(other)))
+                names = " ".join(x for m in _NAMES.findall(found[3] or "") for x in m).split() if name not in _FRAME_TAGS else ()
+                stack.append((name, number, name in _CONTENT_TAGS, int(name in _OTHER_TAGS), any(map(_OTHER_NAME.fullmatch, names))))
     add(page[at:])
     close_block()
+    half = sum(len(b.text) for b in blocks) / 2
+    for i, around in enumerate(named):
+        if counts := [e for e in around if held[e] <= half]:
+            path = blocks[i].path
+            # text right inside such an element is no sibling of the text around the element
+            blocks[i] = blocks[i]._replace(named=True, path=path + path[-1:] if path[-1] == counts[-1] else path)
     return blocks
 
 
@@ -124,7 +146,7 @@ def log_odds(block: Block, costs: Costs) -> float:
     """How much likelier the block is content than not, on a logarithmic scale."""
     return (
         costs.start + costs.per_length * math.log(1 + block.text.count(" ")) + costs.linked * block.linked
-        + costs.content * block.content + costs.other * min(block.other, 2)
+        + (costs.named if block.named else costs.content * block.content) + costs.other * min(block.other, 2)
     )
 
 
