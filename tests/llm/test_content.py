@@ -113,6 +113,19 @@ def test_names_do_not_hide_the_article(page):
     assert main_text(page) == LONG.strip()
 
 
+@pytest.mark.parametrize("tag", [
+    '<svg class="icon"/>', '<svg viewBox="0 0 1 1" />', "<select>", "<object data=x>", "<canvas>", "<noscript>",
+    "<svg><title/><style/><svg/><text>no</text></svg>", "<object><object>no</object>no</object>", "<select><!-- </select> --><option>no</select>",
+])
+@pytest.mark.parametrize("later", ["", "<svg><text>no</text></svg><select><option>no</select><object>no</object><canvas>no</canvas><noscript>no</noscript>"])
+def test_text_after_an_element_without_end_tag(tag, later):
+    assert main_text(f"<article><p>{LONG}{tag}<p>{LONG}{later}</article>") == f"{LONG.strip()}\n\n{LONG.strip()}"
+
+
+def test_script_without_end_tag_holds_the_rest():
+    assert main_text(f"<article><p>{LONG}<script>var a = 1;<p>{LONG}") == LONG.strip()
+
+
 def test_length_and_neighbours_outweigh_a_name():
     page = '<body><article><p>{0}<p>{0}<div class="notice">{1}</div><p>{0}<p>{0}</article>'
     assert main_text(page.format(LONG * 3, "Buy this now.")).count("Buy") == 0

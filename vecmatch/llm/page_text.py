@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S)
 _NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_RAW = {"script", "style", "noscript", "template", "svg", "iframe", "textarea", "select", "title", "canvas", "object"}
+#: Elements without text of the page. Those of the first kind hold plain characters, and without an end tag go on to the page's end.
+_RAW = {"script", "style", "textarea", "title"}
+_SKIPPED = {"noscript", "template", "svg", "iframe", "select", "canvas", "object"}
+_ATTRIBUTES = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*"
+_SKIPPED_TAG = re.compile(
+    rf"<!--.*?(?:-->|\Z)|<({'|'.join(sorted(_RAW))})(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)({'|'.join(sorted(_SKIPPED))})(?=[\s/>])({_ATTRIBUTES})>", re.S | re.I,
+)
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
@@ -72,6 +79,25 @@ class Costs(NamedTuple):
     same_parent: float = 1.0
 
 
+def _skipped_ends(page: str) -> dict[int, int]:
+    """Where each element of ``_SKIPPED`` that has an end tag ends, by the place after its start tag."""
+    ends: dict[int, int] = {}
+    open_tags: dict[str, list[int]] = {}
+    for found in _SKIPPED_TAG.finditer(page):
+        if found[3]:
+            starts = open_tags.setdefault(found[3].lower(), [])
+            if not found[2]:
+                if not _is_empty(found[3], found[4]):
+                    starts.append(found.end())
+            elif starts:
+                ends[starts.pop()] = found.end()
+    return ends
+
+
+def _is_empty(name: str, attributes: str) -> bool:
+    return name.lower() == "svg" and attributes.endswith("/")
+
+
 def read_blocks(page: str) -> list[Block]:
     """Blocks of a page in order, white space inside each as one space; tolerates unclosed tags.
 
@@ -83,6 +109,7 @@ def read_blocks(page: str) -> list[Block]:
     stack: list[tuple[str, int, bool, int, bool]] = []  # name, number, marks content, marks other, has such a name
     pieces: list[str] = []
     linked = links = number = at = 0
+    ends: dict[int, int] | None = None
 
     def close_block() -> None:
         nonlocal linked
@@ -113,6 +140,9 @@ def read_blocks(page: str) -> list[Block]:
         if name in _RAW and not closing:
             end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
+        elif name in _SKIPPED and not closing:
+            ends = _skipped_ends(page) if ends is None else ends
+            at = ends.get(at, at)
         elif name in _INLINE:
             links = max(0, links + (-1 if closing else 1)) if name == "a" else links
             if name == "br":
