@@ -2,6 +2,8 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and returns what it kept; the result is written as
 Parquet and read again as the next stage's documents, so a lost executor costs one stage at most.
+The first stage numbers the rows in a column ``ROW``, by which the next two tell rows apart that share
+a ``doc_id`` or have none.
 """
 
 from __future__ import annotations
@@ -14,24 +16,35 @@ from vecmatch.llm.queries import byte_bpe, pseudonym_key
 from vecmatch.sources.storage import new_work_dir
 from vecmatch.sources.tables import read_table
 
+ROW = "_row"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a language, such as those without a letter; fill in missing labels."""
     found = language_id.identify_languages(docs, language_id.train_languages(docs))
     kept = found.where(F.col("lang_pred") != language_id.UNDETERMINED)
-    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns, F.monotonically_increasing_id().alias(ROW))
+
+
+def _drop_copies(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Of the rows in each of ``groups`` (ROW, group), keep the one with the smallest id; rows without an id come last."""
+    groups = groups.join(docs.select(ROW, "doc_id"), ROW).checkpoint()
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)
+    first = groups.groupBy("group").agg(F.min(order).alias("first")).select(f"first.{ROW}")
+    dropped = groups.select(ROW).join(first, ROW, "left_anti")
+    return docs.join(dropped, ROW, "left_anti").select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of equal texts, keep the document with the smallest id."""
-    dropped = exact_dedup.deduplicate(docs, exact_dedup.middle_id(docs)).where(~F.col("kept"))
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    found = exact_dedup.deduplicate(docs, exact_dedup.middle_id(docs, ROW), id_col=ROW)
+    return _drop_copies(docs, found.where("group_size > 1").select(F.col("doc_id").alias(ROW), F.col("keep_id").alias("group")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of documents linked by their fingerprints, keep the one with the smallest id."""
-    dropped = near_dedup.near_duplicates(docs, words=3, radius=2).where("doc_id <> component_id")
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    found = near_dedup.near_duplicates(docs, words=3, radius=2, id_col=ROW)
+    return _drop_copies(docs, found.select(F.col("doc_id").alias(ROW), F.col("component_id").alias("group"))).drop(ROW)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
