@@ -20,10 +20,10 @@ ROW = "_row"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a language, such as those without a letter; fill in missing labels."""
-    found = language_id.identify_languages(docs, language_id.train_languages(docs))
-    kept = found.where(F.col("lang_pred") != language_id.UNDETERMINED)
-    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns, F.monotonically_increasing_id().alias(ROW))
+    """Drop documents without a letter; fill in missing labels as far as other documents have some to learn from."""
+    found = language_id.identify_languages(docs.where(F.col("text").rlike(r"\p{L}")), language_id.train_languages(docs))
+    lang = F.coalesce("lang", F.nullif("lang_pred", F.lit(language_id.UNDETERMINED)))
+    return found.withColumn("lang", lang).select(*docs.columns, F.monotonically_increasing_id().alias(ROW))
 
 
 def _drop_copies(docs: DataFrame, groups: DataFrame) -> DataFrame:

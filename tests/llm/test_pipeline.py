@@ -28,3 +28,13 @@ def test_near_copies_without_id(spark, scratch):
     rows = [(None, text, "en"), (None, text.upper(), "en"), (5, text.title(), "en"), (5, text.capitalize(), "en")]
     got = _run(spark, scratch, rows, 3)
     assert len(got) == 1 and got[0][0] == 5
+
+
+def test_documents_stay_when_none_has_a_language(spark, scratch):
+    rows = [(1, "the cat and the dog", None), (2, None, None), (3, "12 !", None), (4, "", None), (5, "Привет", None)]
+    assert _run(spark, scratch, rows, 1) == [(1, "the cat and the dog", None), (5, "Привет", None)]
+
+
+def test_missing_languages_are_filled_in(spark, scratch):
+    rows = [(1, "the cat and the dog " * 9, "en"), (2, "der Hund und die Katze " * 9, "de"), (3, "und die Hunde", None), (4, "12 !", "en")]
+    assert [(i, lang) for i, _, lang in _run(spark, scratch, rows, 1)] == [(1, "en"), (2, "de"), (3, "de")]
