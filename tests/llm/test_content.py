@@ -44,6 +44,16 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert "jo.doe" not in got[4][0] and [got[i] for i in (5, 6, 7)] == [(None, 0), ("", 0), (texts[7], 0)]
 
 
+# These keys are made up for the test.
+@pytest.mark.parametrize("length", [32, 64, 65, 128, 1000])
+def test_long_keys_get_pseudonyms_of_their_length(spark, length):
+    keys = [("0a1b2c3d4e5f6789" * 63)[:length], ("0a1b2c3d4e5f6789" * 63)[: length - 1] + "f"]
+    docs = spark.createDataFrame([(f"key={keys[0]}; again {keys[0].upper()}",), (f"key={keys[1]}; again {keys[1]}",)], "text string")
+    new = [re.fullmatch(rf"key=([0-9a-f]{{{length}}}); again \1", r["text"])[1] for r in pseudonymise(docs, "key").collect()]
+    assert len({*keys, *new}) == 4
+    assert length <= 64 or not {new[0][i : i + 32] for i in range(0, length - 31, 64)} & {new[0][i : i + 32] for i in range(32, length - 31, 64)}
+
+
 def test_pseudonyms_of_different_values_differ(spark):
     days = spark.range(0, 43_830, 7).select(F.date_add(F.lit("1920-01-01").cast("date"), F.col("id").cast("int")).cast("string").alias("text"))
     new = pseudonymise(days, "key").select("text")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}"
-SECRET = r"(?<![\p{L}\p{N}])(?=\d*[a-fA-F])[0-9a-fA-F]{32,64}+(?![\p{L}\p{N}])"
+SECRET = r"(?<![\p{L}\p{N}])(?=\d*[a-fA-F])[0-9a-fA-F]{32,}+(?![\p{L}\p{N}])"
 ADDRESS = rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)"
 DATE = r"(?<![\d./-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?![/-]?\d)"
 CARD = r"(?<![\d-])(?:\d{13,19}+|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{4}[ -]\d{6}[ -]\d{5})(?!-?\d)"
@@ -137,7 +137,17 @@ def _email(value: Column, key: str) -> Column:
 
 
 def _secret(value: Column, key: str) -> Column:
-    return F.substring(F.sha2(F.concat_ws("|", F.lit(key), F.lit("secret"), F.lower(value)), 256), F.lit(1), F.length(value))
+    """As many hexadecimal digits, from a digest of the value and, beyond its 64, numbered digests of that digest."""
+
+    def digest(*parts: Column) -> Column:
+        return F.sha2(F.concat_ws("|", F.lit(key), F.lit("secret"), *parts), 256)
+
+    more = F.sequence(F.lit(0), F.floor((F.length(value) - 1) / 64).cast("int"))
+    digits = F.transform(
+        F.array(digest(F.lower(value))),
+        lambda first: F.array_join(F.transform(more, lambda i: F.when(i == 0, first).otherwise(digest(first, i.cast("string")))), ""),
+    )
+    return F.substring(digits[0], F.lit(1), F.length(value))
 
 
 #: Pattern and pseudonym of each kind; where several match at a place, the first counts.
