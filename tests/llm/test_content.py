@@ -44,6 +44,14 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert "jo.doe" not in got[4][0] and [got[i] for i in (5, 6, 7)] == [(None, 0), ("", 0), (texts[7], 0)]
 
 
+# These phone numbers are made up for the test.
+@pytest.mark.parametrize("number", ["+1 (212) 555-0147", "+1 212-555-0147", "+1 212 555 0147"])
+def test_number_after_a_phone_number_is_not_part_of_it(spark, number):
+    docs = spark.createDataFrame([(f"{number}{end}",) for end in ("", " 24 hours", " 2024", ", 24 hours")], "text string")
+    alone, *others = [r["text"] for r in pseudonymise(docs, "key").collect()]
+    assert alone != number and others == [f"{alone} 24 hours", f"{alone} 2024", f"{alone}, 24 hours"]
+
+
 # These keys are made up for the test.
 @pytest.mark.parametrize("length", [32, 64, 65, 128, 1000])
 def test_long_keys_get_pseudonyms_of_their_length(spark, length):

@@ -22,7 +22,8 @@ ADDRESS = rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)"
 DATE = r"(?<![\d./-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?![/-]?\d)"
 CARD = r"(?<![\d-])(?:\d{13,19}+|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{4}[ -]\d{6}[ -]\d{5})(?!-?\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d\d-\d{4}(?!-?\d)"
-PHONE = r"(?:\+\d{1,3}[ .-]?(?:\(\d{1,5}\)|\d{1,5})(?:[ .-]?\d{2,4}){2,3}|(?<!\d)\(\d{3}\) ?\d{3}-\d{4}|(?<![\d-])\d{3}-\d{3}-\d{4})(?!\.?\d)"
+# Numbers under +1 have ten more digits; what follows them is not theirs.
+PHONE = r"(?:\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}|\+\d{1,3}[ .-]?(?:\(\d{1,5}\)|\d{1,5})(?:[ .-]?\d{2,4}){2,3}|(?<!\d)\(\d{3}\) ?\d{3}-\d{4}|(?<![\d-])\d{3}-\d{3}-\d{4})(?!\.?\d)"
 
 _ROUNDS = 8
 # 120 years from 1 January 1920: 43,830 days = 90 * 487.
