@@ -103,3 +103,18 @@ def test_pieces_equal_the_original_library(texts):
 
 def test_encoded_pieces_decode_to_the_text(docs):
     assert all(r["decoded"] == (r["text"] or "") for r in encode_pieces(docs, PIECES).collect())
+
+
+def test_every_text_is_compared_with_the_original_library(spark, tmp_path):
+    from sentencepiece import sentencepiece_model_pb2 as formats
+
+    model = formats.ModelProto()
+    with open(PIECES, "rb") as f:
+        model.ParseFromString(f.read())
+    # the two libraries treat a piece of this type differently
+    next(p for p in model.pieces if p.piece == "ing").type = formats.ModelProto.SentencePiece.USER_DEFINED
+    (tmp_path / "changed.model").write_bytes(model.SerializeToString())
+    texts = spark.createDataFrame([(i, "a text") for i in range(300)] + [(300, "singing")], "doc_id long, text string").coalesce(1)
+    assert encode_pieces(texts.where("doc_id < 300"), str(tmp_path / "changed.model")).count() == 300
+    with pytest.raises(Exception, match="differs from the model on 'singing'"):
+        encode_pieces(texts, str(tmp_path / "changed.model")).collect()

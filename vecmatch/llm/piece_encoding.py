@@ -1,8 +1,8 @@
 """SentencePiece models run by the ``tokenizers`` library.
 
 The model file is parsed and its parts rebuilt: the normaliser, the mark that stands for a space, the
-scores (unigram) or merge order (BPE) of the pieces, and bytes for characters without a piece. Each
-partition first checks some of its texts against the ``sentencepiece`` library.
+scores (unigram) or merge order (BPE) of the pieces, and bytes for characters without a piece. Every
+text's ids are compared with those of the ``sentencepiece`` library.
 """
 
 from __future__ import annotations
@@ -39,6 +39,7 @@ class PieceModel:
     """A SentencePiece model file as a tokenizer."""
 
     def __init__(self, model_file: str, threads: int = 1):
+        self.threads = threads
         os.environ["TOKENIZERS_PARALLELISM"] = "true" if threads > 1 else "false"
         os.environ["RAYON_NUM_THREADS"] = str(threads)
         from sentencepiece import SentencePieceProcessor
@@ -83,9 +84,11 @@ class PieceModel:
     def decode(self, ids: list) -> list[str]:
         return self.tokenizer.decode_batch([x.tolist() for x in ids], skip_special_tokens=True)
 
-    def differing(self, texts: list[str]) -> list[str]:
-        """Texts for which the two libraries disagree on ids."""
-        return [t for t, ids in zip(texts, self.encode(texts)) if self.original.encode(t) != ids.tolist()]
+    def differing(self, texts: list[str], ids: list | None = None) -> list[str]:
+        """Texts for which the two libraries disagree on ids; ``ids`` are those of ``encode``, if already made."""
+        ids = self.encode(texts) if ids is None else ids
+        wanted = self.original.encode(texts, num_threads=self.threads)
+        return [t for t, found, want in zip(texts, ids, wanted, strict=True) if found.tolist() != want]
 
 
 def re_spaces():
@@ -96,24 +99,23 @@ def re_spaces():
 
 
 def encode_pieces(
-    docs: DataFrame, model_file: str, threads: int = 1, checked_texts: int = 32, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, model_file: str, threads: int | None = None, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``doc_id, text, ids, decoded`` for every row: the whole text's piece ids, and the text they give back.
 
     ``ids`` holds little-endian unsigned 32-bit integers. A null text counts as empty. ``threads``
-    is the number of threads that encode a batch (as many as ``spark.task.cpus``). The first
-    ``checked_texts`` of each partition must have the ids that the sentencepiece library gives.
+    is the number of threads that encode a batch (default: ``spark.task.cpus``). Every text must have
+    the ids that the sentencepiece library gives.
     """
+    threads = threads or int(docs.sparkSession.sparkContext.getConf().get("spark.task.cpus", "1"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = once_per_worker(("pieces", model_file, threads), lambda: PieceModel(model_file, threads))
-        to_check = checked_texts
         for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, TEXTS_AT_ONCE)):
             texts = [t or "" for t in batch.column(1).to_pylist()]
-            if wrong := model.differing(texts[:to_check]):
-                raise ValueError(f"the rebuilt tokenizer differs from the model on {wrong[0][:200]!r}")
-            to_check = max(0, to_check - len(texts))
             ids = model.encode(texts)
+            if wrong := model.differing(texts, ids):
+                raise ValueError(f"the rebuilt tokenizer differs from the model on {wrong[0][:200]!r}")
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array([x.tobytes() for x in ids], pa.binary()), pa.array(model.decode(ids), pa.string())],
                 ["doc_id", "text", "ids", "decoded"],
