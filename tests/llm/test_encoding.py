@@ -93,12 +93,53 @@ def test_packing_of_nothing(docs):
     assert pack_documents(docs.limit(0), BYTE_BPE).collect() == []
 
 
+@pytest.fixture(scope="module")
+def pieces():
+    return PieceModel(PIECES)
+
+
+def _unigram_file(path, bytes_for_unknown):
+    """A small unigram model: letters, a few longer pieces with made-up scores, and bytes for the rest."""
+    from sentencepiece import sentencepiece_model_pb2 as formats
+
+    model = formats.ModelProto()
+    with open(PIECES, "rb") as f:
+        model.ParseFromString(f.read())
+    kinds = formats.ModelProto.SentencePiece
+    kept = [p for p in model.pieces if p.type != kinds.NORMAL]
+    del model.pieces[:]
+    model.pieces.extend(p for p in kept if bytes_for_unknown or p.type != kinds.BYTE)
+    for i, piece in enumerate(["▁", *"aest.,1", "▁a", "as", "sa", "tea", "▁tea", "est", "ste", "▁▁", "aa", ".,"]):
+        model.pieces.append(kinds(piece=piece, score=-1 - i * 0.37 % 3))
+    model.trainer_spec.model_type = formats.TrainerSpec.UNIGRAM
+    model.trainer_spec.byte_fallback = bytes_for_unknown
+    path.write_bytes(model.SerializeToString())
+    return str(path)
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(any_text, max_size=3))
-def test_pieces_equal_the_original_library(texts):
-    model = test_pieces_equal_the_original_library.__dict__.setdefault("model", PieceModel(PIECES))
-    assert model.differing(texts) == []
-    assert model.decode(model.encode(texts)) == [model.original.decode(model.original.encode(t)) for t in texts]
+def test_pieces_equal_the_original_library(pieces, texts):
+    ids, decoded = pieces.encode_and_decode(texts)
+    assert pieces.differing(texts, ids) == []
+    assert decoded == [pieces.original.decode(pieces.original.encode(t)) for t in texts]
+
+
+@pytest.mark.parametrize("bytes_for_unknown", [True, False])
+def test_unigram_pieces_equal_the_original_library(tmp_path, bytes_for_unknown):
+    model = PieceModel(_unigram_file(tmp_path / "unigram.model", bytes_for_unknown))
+    assert model.by_parts == bytes_for_unknown
+
+    @settings(max_examples=200, deadline=None)
+    @given(st.lists(st.text("aest.,1 \n" + "é" * bytes_for_unknown, max_size=30), max_size=3))
+    def compare(texts):
+        assert model.differing(texts, model.encode(texts)) == []
+
+    compare()
+
+
+def test_pieces_of_an_empty_table(docs):
+    assert encode_pieces(docs.limit(0), PIECES).collect() == []
 
 
 def test_encoded_pieces_decode_to_the_text(docs):
