@@ -10,5 +10,8 @@
 * ``sharding``       shards of equal size from sampled splitters
 * ``vector_search``  nearest vectors by inverted lists and an adaptive dimension scan
 * ``page_text``      main text of web pages by minimum-cut labelling
+* ``chat_examples``  conversations as examples with one trainable reply each
+* ``spelling_variants``  words grouped with the common word they are misspelled from
+* ``token_alignment``  tokens of two tokenizers over the same texts
 * ``queries``        the jobs over a folder of input tables
 """

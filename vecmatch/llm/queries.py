@@ -8,11 +8,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vecmatch.llm import exact_dedup, language_id, near_dedup, packing, page_text, pseudonyms, sharding, vector_search
+from vecmatch.llm.chat_examples import chat_examples, read_back
 from vecmatch.llm.piece_encoding import encode_pieces
+from vecmatch.llm.spelling_variants import spelling_variants
+from vecmatch.llm.token_alignment import align_tokenizers
 from vecmatch.llm.token_file import read_token_file, write_token_file
 from vecmatch.sources.storage import new_work_dir
 from vecmatch.sources.tables import read_table
@@ -112,3 +115,32 @@ def document_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def conversation_examples(turns: DataFrame) -> DataFrame:
+    """Training examples of all conversations, and digests of what their formatted texts hold.
+
+    ``conv_id, n_turns, turns_sha256`` (of role, line feed, text and line feed per turn), ``loss_chars,
+    loss_sha256`` (of all trainable text) and ``formatted_chars``.
+    """
+
+    def digest(text: Column) -> Column:
+        return F.sha2(text.cast("binary"), 256)
+
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    replies = F.array_join("replies", "")
+    return read_back(chat_examples(turns)).select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), digest(said).alias("turns_sha256"),
+        F.length(replies).cast("long").alias("loss_chars"), digest(replies).alias("loss_sha256"), "formatted_chars",
+    )
+
+
+def word_forms(docs: DataFrame) -> DataFrame:
+    """Words of six letters or more that occur five times or more, each with the far more common word it is a variant of."""
+    return spelling_variants(docs, min_length=6, min_count=5, ratio=5)
+
+
+def document_token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level BPE tokenizer and of a SentencePiece model lie over every document."""
+    model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return align_tokenizers(read_table(spark, data_dir, "documents"), byte_bpe(tokenizer_dir), model)
