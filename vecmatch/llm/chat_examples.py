@@ -31,11 +31,12 @@ class Template(NamedTuple):
     assistant: str = "assistant"
 
     def pattern(self) -> re.Pattern[str]:
-        """A control string with any number of backslashes after its first character."""
-        strings = sorted({self.start, self.end, *self.control}, key=lambda s: (-len(s), s))
+        """The start of a control string: its first character, and any backslashes between that and the rest."""
+        strings = sorted({self.start, self.end, *self.control})
         if any(len(s) < 2 or "\\" in s for s in strings):
             raise ValueError("a control string needs two characters or more and no backslash")
-        return re.compile("|".join(rf"(?<={re.escape(s[0])})\\*(?={re.escape(s[1:])})" for s in strings))
+        rests = {first: "|".join(re.escape(s[1:]) for s in strings if s[0] == first) for first in {s[0] for s in strings}}
+        return re.compile("|".join(rf"{re.escape(first)}\\*(?={rest})" for first, rest in sorted(rests.items())))
 
 
 class Turn(NamedTuple):
@@ -53,7 +54,7 @@ class Formatter:
         return self._control.sub(lambda m: m[0] + "\\", text)
 
     def unescape(self, text: str) -> str:
-        return self._control.sub(lambda m: m[0][1:], text)
+        return self._control.sub(lambda m: m[0][:-1], text)
 
     def head(self, role: str) -> str:
         """What comes before a turn's text. A role stays on one line."""
