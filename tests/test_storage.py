@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vecmatch.sources import model_store
-from vecmatch.sources.keyed_table import KeyCheckError, KeyedTable
+from vecmatch.sources.keyed_table import ConcurrentWriteError, KeyCheckError, KeyedTable
 from vecmatch.sources.vector_index import VectorIndex
 from vecmatch.sources.word_vectors import parse_word_vectors, word_vector_lines
 
@@ -48,6 +48,42 @@ def test_key_and_schema_checks(spark, scratch):
         KeyedTable(spark, scratch).create(ok, "Description")
 
 
+def test_merge_rewrites_only_the_months_it_touches(spark, scratch):
+    rows = [(i, f"2023-{m:02d}", m) for m in range(1, 7) for i in range(m * 10, m * 10 + 3)]
+    t = KeyedTable(spark, scratch)
+    t.create(spark.createDataFrame(rows, "k int, month string, v int"), "k", ["month"])
+    before = t.parts()
+    # key 30 stays in March, key 40 moves from April to May, key 99 is new in May
+    t.merge(spark.createDataFrame([(30, "2023-03", 0), (40, "2023-05", 0), (99, "2023-05", 0)], "k int, month string, v int"))
+    want = {k: (m, v) for k, m, v in rows} | {30: ("2023-03", 0), 40: ("2023-05", 0), 99: ("2023-05", 0)}
+    assert {r["k"]: (r["month"], r["v"]) for r in t.read().collect()} == want
+    assert len(before) == 6 and sum(t.parts()[p] != run for p, run in before.items()) == 3
+    assert t.read(1).count() == len(rows)
+    assert len(t.unused_folders()) == 3 and t.unused_folders(keep=2) == []
+    t.publish("vecmatch_test.months")
+    assert spark.table("vecmatch_test.months").count() == len(want)
+
+
+def test_second_writer_fails_and_loses_nothing(spark, scratch):
+    t = KeyedTable(spark, scratch)
+    t.create(spark.createDataFrame([(1, "a")], "k int, v string"), "k")
+    late = KeyedTable(spark, scratch)
+    late.current_version = lambda: 1  # read the table before the other run committed
+    t.merge(spark.createDataFrame([(2, "b")], "k int, v string"))
+    with pytest.raises(ConcurrentWriteError):
+        late.merge(spark.createDataFrame([(3, "c")], "k int, v string"))
+    assert _rows(t.read()) == [(1, "a"), (2, "b")]
+    assert _rows(t.merge(spark.createDataFrame([(3, "c")], "k int, v string"))) == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_lookup_reads_the_buckets_of_the_keys(spark, scratch):
+    t = KeyedTable(spark, scratch)
+    t.create(spark.range(200).selectExpr("id AS k", "id * 2 AS v"), "k", buckets=16)
+    found = t.lookup(spark.createDataFrame([(5,), (500,)], "k long"))
+    assert _rows(found) == [(5, 10)]
+    assert len({f.rpartition("/")[0] for f in found.inputFiles()}) <= 2 < len(t.parts())
+
+
 def test_vector_index_rules(spark, scratch):
     idx = VectorIndex(spark, scratch).create("cosine", 2)
     batch = spark.createDataFrame([("A", [3.0, 4.0]), ("Z", [0.0, 0.0])], "StockCode string, vector array<double>")

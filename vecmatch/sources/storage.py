@@ -53,6 +53,14 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in ``path`` (empty if it does not exist)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isFile())
+
+
 def remove_own_dir(spark: SparkSession, path: str) -> None:
     """Remove a folder that the calling run made itself."""
     fs, p = _fs(spark, path)
@@ -75,6 +83,31 @@ def write_small_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not move {tmp} to {path}")
 
 
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that must not exist yet; of two writers, one gets ``FileExistsError``.
+
+    The file appears whole, by a rename that never replaces another file.
+    """
+    from py4j.protocol import Py4JJavaError
+
+    sc = spark.sparkContext
+    hadoop = sc._jvm.org.apache.hadoop.fs
+    folder, _, name = path.rpartition("/")
+    draft = f"{folder}/_drafts/{name}-{uuid.uuid4().hex[:12]}"
+    write_small_text(spark, draft, text)
+    fs, source = _fs(spark, draft)
+    source, target = (fs.makeQualified(hadoop.Path(p)) for p in (draft, path))
+    never_replace = sc._gateway.new_array(hadoop.Options.Rename, 1)
+    never_replace[0] = hadoop.Options.Rename.NONE
+    try:
+        hadoop.FileContext.getFileContext(target.toUri(), sc._jsc.hadoopConfiguration()).rename(source, target, never_replace)
+    except Py4JJavaError as e:
+        fs.delete(source, False)
+        if "FileAlreadyExists" in e.java_exception.getClass().getName():
+            raise FileExistsError(path) from None
+        raise
+
+
 def read_small_text(spark: SparkSession, path: str) -> str | None:
     """Read a small text file written by :func:`write_small_text`, or ``None`` if absent."""
     jvm = spark.sparkContext._jvm
