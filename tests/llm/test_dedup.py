@@ -40,6 +40,20 @@ def test_exact_dedup_of_nothing_and_rows_without_id(spark):
     assert got == {(None, x): (4, 2, False), (4, x): (4, 2, True), (None, y): (None, 1, True)}
 
 
+def test_one_id_with_two_texts(spark):
+    docs = spark.createDataFrame([(9, "x"), (9, "y"), (4, "x")], "doc_id long, text string")
+    for known_until in (0, 5, 20):
+        got = {(r["doc_id"], r["keep_id"], r["group_size"], r["kept"]) for r in deduplicate(docs, known_until).collect()}
+        assert got == {(9, 4, 2, False), (4, 4, 2, True), (9, 9, 1, True)}
+
+
+def test_known_texts_are_found_through_the_filters(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"text {i % 50}") for i in range(100)], "doc_id long, text string")
+    assert deduplicate(docs, 49).where("kept").count() == 50
+    monkeypatch.setattr(FuseFilter, "contains", lambda self, keys: np.zeros(len(keys), bool))
+    assert deduplicate(docs, 49).where("kept").count() > 50
+
+
 def _components(values, radius):
     root = list(range(len(values)))
 

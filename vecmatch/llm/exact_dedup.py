@@ -88,29 +88,34 @@ class Snapshot:
         return digests.join(possible, "text_sha256").join(self.digests.drop("bucket"), "text_sha256")
 
 
-def check_bytes(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> None:
-    """Compare the texts of ``groups`` (doc_id, text_sha256): all of one digest must be the same bytes.
+def check_bytes(docs: DataFrame, text_col: str = "text") -> None:
+    """Raise ``ValueError`` if two texts that differ have the same digest.
 
-    Of each digest only the smallest and the largest text are kept while they are compared, so a
-    group of any size is reduced where its rows lie. Raises ``ValueError`` if two texts differ.
+    Texts are told apart by their bytes; copies are reduced to one where they lie.
     """
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).join(groups, "doc_id")
-    differ = (
-        texts.select("text_sha256", normalised(F.col("text")).alias("text")).groupBy("text_sha256")
-        .agg(F.min("text").alias("low"), F.max("text").alias("high")).where("low <> high")
-    )
-    if not differ.isEmpty():
+    texts = docs.select(normalised(F.col(text_col)).alias("text")).distinct()
+    if not texts.groupBy(F.sha2("text", 256)).count().where("count > 1").isEmpty():
         raise ValueError("different texts have the same SHA-256 digest")
 
 
+def _with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """``rows`` joined with their groups. At most a thousand groups can hold a thousandth of the rows each;
+    these are broadcast, so that no task gets all rows of a large one."""
+    large = F.col("group_size") > max(rows.count() // 1000, 1)
+    hot = F.broadcast(groups.where(large))
+    others = rows.join(hot.select("text_sha256"), "text_sha256", "left_anti")
+    return rows.join(hot, "text_sha256").unionByName(others.join(groups.where(~large), "text_sha256"))
+
+
 def deduplicate(docs: DataFrame, known_until: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Keep, of equal texts, the row with the smallest id.
 
-    Rows up to id ``known_until`` make the first snapshot, the others arrive as a batch after it.
+    Rows up to id ``known_until`` make the first snapshot, the others arrive as a batch after it: what
+    the snapshot's filters let through and its digests confirm is a copy of a known text, all else is new.
     One row per document: ``doc_id, keep_id`` (the row that stays), ``group_size, kept,
     text_sha256``. Null texts count as empty texts and are copies of one another. Rows that share an
-    id, or have none, cannot be told apart: they are kept or dropped together, and a row without an
-    id stays only if no equal text has one.
+    id, or have none, cannot be told apart: those with the same text are kept or dropped together, and a
+    row without an id stays only if no equal text has one.
     """
     spark = docs.sparkSession
     folder = new_work_dir(spark, "exact-dedup")
@@ -122,16 +127,15 @@ def deduplicate(docs: DataFrame, known_until: int, id_col: str = "doc_id", text_
         rows.where(~early).groupBy("text_sha256")
         .agg(F.min("doc_id").alias("batch_id"), F.count(F.lit(1)).alias("batch_copies")).checkpoint()
     )
-    known = snapshot.known(batch).select("text_sha256", "keep_id", (F.col("copies") + F.col("batch_copies")).alias("group_size"))
-    seen = snapshot.digests.select("text_sha256", "keep_id", F.col("copies").alias("group_size"))
-    new = batch.select("text_sha256", F.col("batch_id").alias("keep_id"), F.col("batch_copies").alias("group_size"))
-    # a digest that both hold has three rows here; the one of both counts most
-    groups = (
-        known.union(seen).union(new).groupBy("text_sha256")
-        .agg(F.min("keep_id").alias("keep_id"), F.max("group_size").alias("group_size")).checkpoint()
+    known = snapshot.known(batch).select("text_sha256", "batch_copies").checkpoint()
+    seen = snapshot.digests.join(known, "text_sha256", "left").select(
+        "text_sha256", "keep_id", (F.col("copies") + F.coalesce("batch_copies", F.lit(0))).alias("group_size")
+    )
+    new = batch.join(known, "text_sha256", "left_anti").select(
+        "text_sha256", F.col("batch_id").alias("keep_id"), F.col("batch_copies").alias("group_size")
     )
-    check_bytes(docs, rows.join(groups.where("group_size > 1"), "text_sha256").select("doc_id", "text_sha256"), id_col, text_col)
-    return rows.join(groups, "text_sha256").select(
+    check_bytes(docs, text_col)
+    return _with_groups(rows, seen.union(new).checkpoint()).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
 
