@@ -1,8 +1,12 @@
+import itertools
 import re
+import time
 import zlib
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from vecmatch.llm.language_id import identify_languages, train_languages
@@ -154,6 +158,38 @@ def test_minimum_cut_keeps_a_weak_node_with_its_neighbours():
     assert minimum_cut([3.0, -0.5, 2.0, -4.0], [(0, 1, 1.0), (1, 2, 1.0), (2, 3, 1.0)]) == [True, True, True, False]
 
 
+# The comments are made up for the test.
+@pytest.mark.parametrize("marks", ['id="comments"', 'class="kommentare"', 'class="comment-list"', 'class="comentarios"', 'class="page-comments widget"'])
+def test_long_comments_are_no_article(marks):
+    comments = "".join(f"<div><p>{LONG}</p></div>" for _ in range(12))
+    assert main_text(f"<body><article><p>{LONG}</article><section {marks}>{comments}</section>") == LONG.strip()
+    assert main_text(f"<body><div><p>{LONG}<p>{LONG}</div><section {marks}>{comments}</section>") == f"{LONG.strip()}\n\n{LONG.strip()}"
+
+
+@pytest.mark.parametrize("inside", ["", "x", LONG + "<nav>x</nav>"])
+def test_deep_nesting_takes_linear_time(inside):
+    start = time.monotonic()
+    main_text(f"<div class=ad>{inside}" * 50_000 + "</b></p>" * 50_000)
+    assert time.monotonic() - start < 60
+
+
+@given(st.integers(1, 7).flatmap(lambda n: st.tuples(
+    st.lists(st.integers(-9, 9), min_size=n, max_size=n), st.lists(st.tuples(st.integers(0, n - 1), st.integers(0, n - 1), st.integers(1, 6)), max_size=10)
+)))
+def test_minimum_cut_against_all_labellings(graph):
+    odds, edges = graph
+
+    def cost(keep):
+        return sum(abs(o) for o, k in zip(odds, keep) if (o > 0) != k and o) + sum(w for a, b, w in edges if keep[a] != keep[b])
+
+    best = min(map(cost, itertools.product((False, True), repeat=len(odds))))
+    assert cost(minimum_cut([float(o) for o in odds], edges)) == best
+
+
+def test_no_pages(spark):
+    assert extract_pages(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
+
+
 def test_pages_with_null_columns(spark):
     pages = spark.createDataFrame([(1, None, None, "x"), (2, "u", PAGE, "y")], "page_id long, url string, html string, text string")
     assert [(r["page_id"], r["url"], len(r["text"]) > 9) for r in extract_pages(pages).collect()] == [(1, None, False), (2, "u", True)]

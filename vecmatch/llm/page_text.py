@@ -51,19 +51,33 @@ _PLACE_WORD = (
     r"(?:area|bar|block|bottom|box|container|form|global|inner|items?|left|links?|list|main|outer|page|posts?|primary|right|secondary"
     r"|section|site|slot|top|wrap|wrapper|\d+)"
 )
+#: Names of reader comments in the languages of the pages. They are no article, however long.
+_COMMENT_WORD = r"(?:comments?|disqus|replies|respond|kommentare?|leserkommentare|antworten|comentarios?|respuestas|commentaires?|r[eé]ponses|comentários?|commenti|reacties)"
+_COMMENT_NAME = re.compile(rf"(?:{_PLACE_WORD}[_-]+)*{_COMMENT_WORD}(?:[_-]+{_PLACE_WORD})*", re.I)
 #: A whole name that marks something else than the article: "comments", "cookie-notice" or "site-footer", not "no-sidebar".
 _OTHER_NAME = re.compile(rf"(?:{_PLACE_WORD}[_-]+)*{_OTHER_WORD}(?:[_-]+(?:{_OTHER_WORD}|{_PLACE_WORD}))*", re.I)
 
 
+class Element(NamedTuple):
+    """An open block element, and what it and those around it say about the text inside."""
+
+    name: str
+    parent: int  # its number among the page's elements; the page itself is number 0
+    depth: int
+    content: bool  # marks the article, or lies in an element that does
+    other: int  # elements around the text, inside the article's if there is one, that mark something else
+    named: int  # the nearest of these elements whose name marks something else, or -1
+
+
 class Block(NamedTuple):
     """A run of text between block-level tags."""
 
     text: str
-    path: tuple[int, ...]  # numbers of the open block elements, outermost first
+    parent: int  # element around the element that holds the text; blocks with the same one are siblings
     linked: float  # share of the characters inside links
-    content: bool  # inside an element that marks the article
-    other: int  # elements around it, inside the article's if there is one, that mark something else
-    named: bool = False  # whether the name of such an element does
+    content: bool
+    other: int
+    named: bool = False  # whether an element's name marks it as something else
 
 
 class Costs(NamedTuple):
@@ -98,32 +112,45 @@ def _is_empty(name: str, attributes: str) -> bool:
     return name.lower() == "svg" and attributes.endswith("/")
 
 
-def read_blocks(page: str) -> list[Block]:
-    """Blocks of a page in order, white space inside each as one space; tolerates unclosed tags.
+def read_blocks(page: str) -> tuple[list[Block], list[Element]]:
+    """Blocks of a page in order, white space inside each as one space, and its elements; tolerates unclosed tags.
 
-    The name of an element that holds most of the page's text says nothing about that text.
+    The name of an element that holds most of the page's text says nothing about that text, unless it
+    names comments.
     """
-    blocks: list[Block] = []
-    named: list[list[int]] = []  # for each block, the elements around it whose names mark something else
-    held: Counter[int] = Counter()  # characters in each element with such a name
-    stack: list[tuple[str, int, bool, int, bool]] = []  # name, number, marks content, marks other, has such a name
+    elements = [Element("", 0, 0, False, 0, -1)]
+    found_in: list[tuple[str, int, float]] = []  # text, element and share in links
+    stack = [0]
+    open_names: Counter[str] = Counter()
     pieces: list[str] = []
-    linked = links = number = at = 0
+    linked = links = at = 0
     ends: dict[int, int] | None = None
 
     def close_block() -> None:
         nonlocal linked
         text = " ".join("".join(pieces).split())
         if text:
-            inside = max((i for i, e in enumerate(stack) if e[2]), default=-1)
-            blocks.append(Block(
-                text, tuple(e[1] for e in stack), min(1.0, linked / len(text)), inside >= 0, sum(e[3] for e in stack[inside + 1 :])
-            ))
-            named.append([e[1] for e in stack[inside + 1 :] if e[4]])
-            held.update({e[1]: len(text) for e in stack if e[4]})
+            found_in.append((text, stack[-1], min(1.0, linked / len(text))))
         pieces.clear()
         linked = 0
 
+    def close_element() -> None:
+        open_names[elements[stack.pop()].name] -= 1
+
+    def open_element(name: str, attributes: str) -> None:
+        around, number = elements[stack[-1]], len(elements)
+        if name in _CONTENT_TAGS:
+            element = Element(name, stack[-1], around.depth + 1, True, 0, -1)
+        else:
+            names = " ".join(x for m in _NAMES.findall(attributes) for x in m).split() if name not in _FRAME_TAGS else ()
+            comments = any(map(_COMMENT_NAME.fullmatch, names))
+            other = around.other + (2 if comments else int(name in _OTHER_TAGS))
+            named = number if any(map(_OTHER_NAME.fullmatch, names)) else around.named
+            element = Element(name, stack[-1], around.depth + 1, around.content, other, named)
+        elements.append(element)
+        stack.append(number)
+        open_names[name] += 1
+
     def add(raw: str) -> None:
         nonlocal linked
         if raw:
@@ -151,25 +178,31 @@ def read_blocks(page: str) -> list[Block]:
             close_block()
             links = 0
             if closing:
-                depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
-                if depth is not None:
-                    del stack[depth:]
+                if open_names[name]:
+                    while elements[stack[-1]].name != name:
+                        close_element()
+                    close_element()
                 continue
-            while stack and (stack[-1][0] == "p" or stack[-1][0] in _CLOSES.get(name, ())):
-                stack.pop()
+            while len(stack) > 1 and (elements[stack[-1]].name == "p" or elements[stack[-1]].name in _CLOSES.get(name, ())):
+                close_element()
             if name not in _VOID:
-                number += 1
-                names = " ".join(x for m in _NAMES.findall(found[3] or "") for x in m).split() if name not in _FRAME_TAGS else ()
-                stack.append((name, number, name in _CONTENT_TAGS, int(name in _OTHER_TAGS), any(map(_OTHER_NAME.fullmatch, names))))
+                open_element(name, found[3] or "")
     add(page[at:])
     close_block()
-    half = sum(len(b.text) for b in blocks) / 2
-    for i, around in enumerate(named):
-        if counts := [e for e in around if held[e] <= half]:
-            path = blocks[i].path
-            # text right inside such an element is no sibling of the text around the element
-            blocks[i] = blocks[i]._replace(named=True, path=path + path[-1:] if path[-1] == counts[-1] else path)
-    return blocks
+
+    held = [0] * len(elements)  # characters in each element
+    for text, number, _ in found_in:
+        held[number] += len(text)
+    for number in range(len(elements) - 1, 0, -1):
+        held[elements[number].parent] += held[number]
+    blocks = []
+    for text, number, share in found_in:
+        element = elements[number]
+        named = element.named >= 0 and held[element.named] <= held[0] / 2
+        # text right inside a named element is no sibling of the text around the element
+        parent = number if named and element.named == number else element.parent
+        blocks.append(Block(text, parent, share, element.content, element.other, named))
+    return blocks, elements
 
 
 def log_odds(block: Block, costs: Costs) -> float:
@@ -183,39 +216,71 @@ def log_odds(block: Block, costs: Costs) -> float:
 def minimum_cut(odds: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
     """Which nodes stay with the source when the cheapest cut separates it from the sink.
 
-    A node with positive odds is tied to the source, one with negative odds to the sink. Flow is
-    pushed along shortest paths until none is left (Edmonds and Karp, 1972).
+    A node with positive odds is tied to the source, one with negative odds to the sink. Flow is pushed
+    along all shortest paths at once, until no path is left (Dinitz, 1970).
     """
     source, sink = len(odds), len(odds) + 1
-    room: list[dict[int, float]] = [{} for _ in range(len(odds) + 2)]
+    ends: list[int] = []  # edge i leads to ends[i]; edge i ^ 1 leads back
+    room: list[float] = []
+    leaving: list[list[int]] = [[] for _ in range(len(odds) + 2)]
+
+    def tie(a: int, b: int, forth: float, back: float) -> None:
+        leaving[a].append(len(ends))
+        leaving[b].append(len(ends) + 1)
+        ends.extend((b, a))
+        room.extend((forth, back))
+
     for i, value in enumerate(odds):
-        a, b = (source, i) if value > 0 else (i, sink)
-        room[a][b], room[b][a] = abs(value), 0.0
+        tie(*((source, i) if value > 0 else (i, sink)), abs(value), 0.0)
     for a, b, weight in edges:
-        room[a][b] = room[a].get(b, 0.0) + weight
-        room[b][a] = room[b].get(a, 0.0) + weight
+        tie(a, b, weight, weight)
     while True:
-        came = {source: source}
+        steps = [-1] * len(leaving)
+        steps[source] = 0
         waiting = deque([source])
-        while waiting and sink not in came:
+        while waiting:
             node = waiting.popleft()
-            for other, left in room[node].items():
-                if left > 1e-9 and other not in came:
-                    came[other] = node
-                    waiting.append(other)
-        if sink not in came:
-            return [i in came for i in range(len(odds))]
-        path = [sink]
-        while path[-1] != source:
-            path.append(came[path[-1]])
-        steps = list(zip(path[1:], path))
-        flow = min(room[a][b] for a, b in steps)
-        for a, b in steps:
-            room[a][b] -= flow
-            room[b][a] += flow
-
-
-def label_blocks(blocks: list[Block], costs: Costs = Costs()) -> list[bool]:
+            for e in leaving[node]:
+                if room[e] > 1e-9 and steps[ends[e]] < 0:
+                    steps[ends[e]] = steps[node] + 1
+                    waiting.append(ends[e])
+        if steps[sink] < 0:
+            return [steps[i] >= 0 for i in range(len(odds))]
+        tried, path, node = [0] * len(leaving), [], source
+        while True:
+            if node == sink:
+                flow = min(room[e] for e in path)
+                for e in path:
+                    room[e] -= flow
+                    room[e ^ 1] += flow
+                full = next(k for k, e in enumerate(path) if room[e] <= 1e-9)
+                node = ends[path[full] ^ 1]
+                del path[full:]
+            elif tried[node] < len(leaving[node]):
+                e = leaving[node][tried[node]]
+                if room[e] > 1e-9 and steps[ends[e]] == steps[node] + 1:
+                    path.append(e)
+                    node = ends[e]
+                else:
+                    tried[node] += 1
+            elif path:
+                node = ends[path.pop() ^ 1]
+                tried[node] += 1
+            else:
+                break
+
+
+def _shared_depth(elements: list[Element], a: int, b: int) -> int:
+    """Depth of the innermost element around both."""
+    while a != b:
+        if elements[a].depth >= elements[b].depth:
+            a = elements[a].parent
+        else:
+            b = elements[b].parent
+    return elements[a].depth
+
+
+def label_blocks(blocks: list[Block], elements: list[Element], costs: Costs = Costs()) -> list[bool]:
     """Whether each block is main text.
 
     Neighbours with the same parent and the same sign of odds can never be cut apart cheaper than
@@ -224,17 +289,18 @@ def label_blocks(blocks: list[Block], costs: Costs = Costs()) -> list[bool]:
     odds, run_of, parents = [], [], []
     for block in blocks:
         value = log_odds(block, costs)
-        if odds and parents[-1] == block.path[:-1] and (odds[-1] > 0) == (value > 0):
+        if odds and parents[-1] == block.parent and (odds[-1] > 0) == (value > 0):
             odds[-1] += value
         else:
             odds.append(value)
-            parents.append(block.path[:-1])
+            parents.append(block.parent)
         run_of.append(len(odds) - 1)
     edges = []
-    last: dict[tuple, int] = {}
+    last: dict[int, int] = {}
     for i, parent in enumerate(parents):
         if i:
-            shared = sum(1 for a, b in zip(parent, parents[i - 1]) if a == b) / max(1, len(parent), len(parents[i - 1]))
+            before = parents[i - 1]
+            shared = _shared_depth(elements, parent, before) / max(1, elements[parent].depth, elements[before].depth)
             edges.append((i - 1, i, costs.neighbour * shared))
         if parent in last:
             edges.append((last[parent], i, costs.same_parent))
@@ -245,8 +311,8 @@ def label_blocks(blocks: list[Block], costs: Costs = Costs()) -> list[bool]:
 
 def main_text(page: str | None, costs: Costs = Costs()) -> str:
     """Content blocks of a page in order, joined by an empty line; empty for a page without any."""
-    blocks = read_blocks(page or "")
-    return "\n\n".join(b.text for b, keep in zip(blocks, label_blocks(blocks, costs)) if keep)
+    blocks, elements = read_blocks(page or "")
+    return "\n\n".join(b.text for b, keep in zip(blocks, label_blocks(blocks, elements, costs)) if keep)
 
 
 def extract_pages(
