@@ -1,3 +1,5 @@
+import datetime
+import hashlib
 import itertools
 import re
 import time
@@ -48,6 +50,77 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert "jo.doe" not in got[4][0] and [got[i] for i in (5, 6, 7)] == [(None, 0), ("", 0), (texts[7], 0)]
 
 
+def _replaced(spark, texts):
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+    return [r["text"] for r in pseudonymise(docs, "key").orderBy("i").collect()]
+
+
+def test_years_keep_four_digits(spark):
+    assert _replaced(spark, ["9999-12-31", "until 31.12.9999", "0001-01-01", "12/31/9999"]) == ["9999-12-31", "until 31.12.9999", "0001-01-01", "12/31/9999"]
+    assert all(re.fullmatch(r"\d{4}-\d\d-\d\d", t) for t in _replaced(spark, ["9900-05-05", "0100-02-03", "1899-12-31"]))
+
+
+def test_dates_with_slashes_stay_different(spark):
+    years = (1920, 1960, 1999, 2000, 2004, 2039)
+    texts = sorted({f"{a:02d}/{b:02d}/{y}" for y in years for m in range(1, 13) for d in range(1, 32 if m in (1, 3, 5, 7, 8, 10, 12) else 31 if m != 2 else 30 - (y % 4 > 0)) for a, b in ((m, d), (d, m))})
+    new = _replaced(spark, texts)
+    assert len(set(new)) == len(texts) and sum(a == b for a, b in zip(texts, new)) < 5
+    assert all(re.fullmatch(r"\d\d/\d\d/\d{4}", t) for t in new)
+
+
+# These addresses and account numbers are made up for the test.
+def test_long_addresses_and_accounts(spark):
+    mail = "a" * 65 + "@" + "sub." * 12 + "example.com"
+    accounts = ["GB29 NWBK 6016 1331 9268 19", "DE89370400440532013000", "DE88370400440532013000"]
+    texts = [mail, "from 2001:db8::8a2e:370:7334.", "at 12:30:45 std::vector a::b", *accounts, "x@" + "1." * 20_000, "%" * 100_000]
+    new = _replaced(spark, texts)
+    assert re.fullmatch(r"user\d{12}@example\.invalid", new[0])
+    assert re.fullmatch(r"from fd[0-9a-f]{2}(:[0-9a-f]{4}){7}\.", new[1]) and new[2] == texts[2] and new[5:] == texts[5:]
+    assert re.fullmatch(r"GB\d\d NWBK( \d{4}){3} \d\d", new[3]) and new[3] != texts[3] and re.fullmatch(r"DE\d{20}", new[4])
+    for account in new[3:5]:
+        plain = account.replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+
+
+def test_pseudonyms_need_a_key(spark):
+    with pytest.raises(ValueError):
+        pseudonymise(spark.createDataFrame([("a",)], "text string"), "")
+
+
+def _plain_permutation(high, low, highs, lows, kind):
+    for i in range(1, 9):
+        half = low if i % 2 == 0 else high
+        number = int(hashlib.sha256(f"key|{kind}|{i}|{half}".encode()).hexdigest()[:15], 16)
+        high, low = ((high + number) % highs, low) if i % 2 == 0 else (high, (low + number) % lows)
+    return high, low
+
+
+def test_pseudonyms_against_a_plain_version(spark):
+    numbers = [f"{i * 7919 % 900 + 100}-{i % 90 + 10}-{i * 31 % 9000 + 1000}" for i in range(200)]
+    days = [datetime.date(1950, 1, 1) + datetime.timedelta(days=97 * i) for i in range(200)]
+
+    def social(n):
+        digits = n.replace("-", "")
+        high, low = _plain_permutation(int(digits[:4]), int(digits[4:]), 10**4, 10**5, "social")
+        new = f"{high:04d}{low:05d}"
+        return f"{new[:3]}-{new[3:5]}-{new[5:]}"
+
+    def moved(day):
+        first = datetime.date(1920, 1, 1)
+        high, low = _plain_permutation(*divmod((day - first).days, 487), 90, 487, "date")
+        return str(first + datetime.timedelta(days=high * 487 + low))
+
+    assert _replaced(spark, numbers) == list(map(social, numbers))
+    assert _replaced(spark, list(map(str, days))) == list(map(moved, days))
+
+
+def test_pseudonyms_of_odd_tables(spark):
+    assert pseudonymise(spark.createDataFrame([], "text string"), "key").collect() == []
+    day = "born 1980-02-03 " * 20_000
+    row = pseudonymise(spark.createDataFrame([(day, "x")], "text string, n_replaced string"), "key").first()
+    assert row["n_replaced"] == 20_000 and len(set(row["text"].split())) == 2 and len(row["text"]) == len(day)
+
+
 # These phone numbers are made up for the test.
 @pytest.mark.parametrize("number", ["+1 (212) 555-0147", "+1 212-555-0147", "+1 212 555 0147"])
 def test_number_after_a_phone_number_is_not_part_of_it(spark, number):

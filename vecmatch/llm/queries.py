@@ -7,6 +7,7 @@ variable ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,8 +68,14 @@ def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The secret that pseudonyms depend on: the setting ``spark.vecmatch.pseudonym.key``."""
-    return spark.conf.get("spark.vecmatch.pseudonym.key", "no key set")
+    """The secret that pseudonyms depend on: the setting ``spark.vecmatch.pseudonym.key``.
+
+    Without one, a random key is set for the session: its pseudonyms cannot be reversed, nor linked to
+    those of other sessions.
+    """
+    if not spark.conf.get("spark.vecmatch.pseudonym.key", ""):
+        spark.conf.set("spark.vecmatch.pseudonym.key", secrets.token_hex(32))
+    return spark.conf.get("spark.vecmatch.pseudonym.key")
 
 
 def document_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
