@@ -21,9 +21,11 @@ ROW = "_row"
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a letter; fill in missing labels as far as other documents have some to learn from."""
-    found = language_id.identify_languages(docs.where(F.col("text").rlike(r"\p{L}")), language_id.train_languages(docs))
-    lang = F.coalesce("lang", F.nullif("lang_pred", F.lit(language_id.UNDETERMINED)))
-    return found.withColumn("lang", lang).select(*docs.columns, F.monotonically_increasing_id().alias(ROW))
+    rows = docs.where(F.col("text").rlike(r"\p{L}")).select("text", F.struct("*").alias("row"))
+    found = language_id.identify_languages(rows, language_id.train_languages(docs))
+    lang = F.coalesce("row.lang", F.nullif("lang_pred", F.lit(language_id.UNDETERMINED))).alias("lang")
+    columns = [lang if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns]
+    return found.select(*columns, F.monotonically_increasing_id().alias(ROW))
 
 
 def _drop_copies(docs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -49,7 +51,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Put pseudonyms in place of personal data."""
-    clean = pseudonyms.pseudonymise(docs, pseudonym_key(spark))
+    clean = pseudonyms.pseudonymise(docs, pseudonym_key(spark), count_col="_n_replaced")
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
