@@ -99,7 +99,7 @@ class PartMemory:
     ``make`` takes a list of new parts and returns a value (not ``None``) for each.
     """
 
-    def __init__(self, make, size: int = 400_000):
+    def __init__(self, make, size: int = 150_000):
         self.make, self.size = make, size
         self._recent: dict = {}
         self._older: dict = {}
