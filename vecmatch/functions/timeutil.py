@@ -24,9 +24,14 @@ def _day_number(micros: Column) -> Column:
     return F.floor(micros / F.lit(MICROS_PER_DAY))
 
 
+def utc_date(ts: Column) -> Column:
+    """The UTC date."""
+    return F.date_from_unix_date(_day_number(F.unix_micros(ts)).cast("int"))
+
+
 def month_id(ts: Column) -> Column:
     """``YYYY-MM`` of the UTC date."""
-    return F.date_format(F.date_from_unix_date(_day_number(F.unix_micros(ts)).cast("int")), "yyyy-MM")
+    return F.date_format(utc_date(ts), "yyyy-MM")
 
 
 def weekday_utc(ts: Column) -> Column:

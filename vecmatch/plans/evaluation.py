@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vecmatch.functions import vectors as V
-from vecmatch.operators import prep
+from vecmatch.operators import fare_sums, prep
 from vecmatch.operators.models import classifier_metrics
 from vecmatch.plans.catalog import Inputs, current_vectors
 from vecmatch.plans.product_text import description_tfidf
 from vecmatch.plans.product_vectors import customer_vectors, nearest_products
+from vecmatch.plans.trips import trip_valid_range_filter
 from vecmatch.plans.word_vectors import DEFAULT_INFERENCE_TIME, inference_rows, load_word_vectors
+from vecmatch.sources.keyed_table import KeyedTable
 from vecmatch.sources.storage import new_work_dir
 
 SIMILARITY_METHODS = ("product_vector", "tfidf", "word_vector")
@@ -120,3 +122,16 @@ def recommendation_backtest(spark: SparkSession, data_dir: str, out: str | None
         F.count(F.lit(1)).alias("customers"), F.avg((F.col("n_hits") > 0).cast("int")).alias("share_with_hit"), F.avg("n_hits").alias("mean_hits")
     ).write.parquet(f"{out}/summary")
     return rows
+
+
+def fare_model_walk_forward(spark: SparkSession, data_dir: str, window_days: int = 28, out: str | None = None) -> DataFrame:
+    """How a fare model retrained every day would have done on the trips of that day.
+
+    The model of a day is fitted on the trips received in the ``window_days`` days before it. The folder
+    ``out`` gets ``sums``, a keyed table that later runs add their days to, and ``models``, one per day.
+    """
+    out = out or new_work_dir(spark, "fare-walk-forward")
+    valid = trip_valid_range_filter(spark, data_dir)
+    sums = KeyedTable(spark, f"{out}/sums").create_or_merge(fare_sums.daily_fare_sums(valid), "received")
+    fare_sums.daily_models(sums, window_days).write.mode("overwrite").parquet(f"{out}/models")
+    return fare_sums.score_by_day(valid, spark.read.parquet(f"{out}/models"))
