@@ -116,7 +116,11 @@ def customer_vectors(purchases: DataFrame, vectors: DataFrame, dim: int = 32) ->
     Purchases are first counted per (customer, product), so a heavy buyer contributes one row
     per distinct product; the per-customer sum runs in product order inside one expression.
     """
-    counts = purchases.groupBy("CustomerID", "StockCode").agg(F.count(F.lit(1)).alias("n"))
+    return mean_vectors(purchases.groupBy("CustomerID", "StockCode").agg(F.count(F.lit(1)).alias("n")), vectors, dim)
+
+
+def mean_vectors(counts: DataFrame, vectors: DataFrame, dim: int = 32) -> DataFrame:
+    """:func:`customer_vectors` of purchases already counted as ``CustomerID, StockCode, n``."""
     known = counts.join(vectors, "StockCode")
     grouped = known.groupBy("CustomerID").agg(
         F.array_sort(F.collect_list(F.struct("StockCode", "n", "vector"))).alias("hits"),
