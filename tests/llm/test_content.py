@@ -3,9 +3,11 @@ import hashlib
 import itertools
 import re
 import time
+import tracemalloc
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -16,7 +18,7 @@ from vecmatch.llm.page_text import extract_pages, main_text, minimum_cut
 from vecmatch.llm.pseudonyms import pseudonymise
 from vecmatch.llm.queries import document_languages
 from vecmatch.llm.sharding import shard_by_bytes
-from vecmatch.llm.vector_search import nearest_by_product
+from vecmatch.llm.vector_search import Space, nearest_by_product, search_lists
 
 
 def test_language_of_held_out_documents(spark, sf01):
@@ -266,3 +268,23 @@ def test_no_pages(spark):
 def test_pages_with_null_columns(spark):
     pages = spark.createDataFrame([(1, None, None, "x"), (2, "u", PAGE, "y")], "page_id long, url string, html string, text string")
     assert [(r["page_id"], r["url"], len(r["text"]) > 9) for r in extract_pages(pages).collect()] == [(1, None, False), (2, "u", True)]
+
+
+def test_neighbour_search_memory_does_not_follow_copies_or_lists():
+    rng = np.random.default_rng(4)
+    vectors = np.repeat(rng.normal(size=(40, 64)), 300, axis=0)  # made up: every vector 300 times
+    space = Space(vectors[::50], float(np.linalg.norm(vectors, axis=1).max()), 30)
+    lists = (np.arange(len(vectors)) // 300 == 7).astype(int)
+    held = pd.DataFrame({"id": np.arange(len(vectors)), "v": list(vectors), "list": lists})
+    asking = held.iloc[::40].assign(reach=np.inf, bound=np.inf)
+    tracemalloc.start()
+    got = search_lists(space, asking, held, 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 250e6
+    assert len(got.groupby(["query_id"])) == len(asking)
+    best = got.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True]).groupby("query_id")["vec_id"].apply(list)
+    for query in (0, 2120, 11960):
+        products = (vectors * vectors[query]).sum(axis=1)
+        want = [i for i in np.lexsort((np.arange(len(vectors)), -products)) if i != query][:5]
+        assert best[query] == want
