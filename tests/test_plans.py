@@ -1,7 +1,12 @@
 """Shape of the physical plans: built-in expressions, pushed filters, partial top-k."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from vecmatch.operators import temporal as TP
-from vecmatch.plans import product_text, trips
+from vecmatch.operators.prep import description_variants
+from vecmatch.operators.text import INVOICE_CSV_COLUMNS, product_description_features
+from vecmatch.plans import invoices, product_text, trips
 from vecmatch.plans.catalog import Inputs, current_vectors
 
 
@@ -28,3 +33,26 @@ def test_filters_reach_the_scan(spark, sf001):
 def test_topk_is_a_partial_window_limit(spark, sf001):
     plan = _plan(product_text.similar_products_tfidf_top5(spark, sf001))
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("job", [
+    invoices.product_description_variants,
+])
+def test_invoice_lines_are_combined_by_hash_before_any_sort(spark, sf001, job):
+    lines = _plan(job(spark, sf001)).splitlines()
+    scans = [i for i, line in enumerate(lines) if "FileScan" in line and "StockCode" in line]
+    assert scans
+    for scan in scans:
+        above = next(line for line in reversed(lines[:scan]) if "Aggregate" in line or "Sort " in line)
+        assert "HashAggregate" in above and "ObjectHash" not in above
+
+
+def test_last_description_and_first_appearance_over_several_files(spark):
+    rows = [("1", "RED", "a", 9), ("1", "BLUE", "b", 1), ("1", "RED", "b", 2), ("1", None, "b", 3), ("1", "GREEN", "a", 2), ("2", "RED", "a", 1)]
+    made = spark.createDataFrame(rows, "StockCode string, Description string, source_file string, line_no long")
+    lines = made.withColumns({c: F.lit("1") for c in INVOICE_CSV_COLUMNS if c not in made.columns})
+    stopwords = spark.createDataFrame([(" ",)], "stopword string")
+    last = {r["StockCode"]: r["Description"] for r in product_description_features(lines, stopwords).collect()}
+    assert last == {"1": "RED", "2": "RED"}
+    got = {r["StockCode"]: tuple(r)[1:] for r in description_variants(lines).collect()}
+    assert got == {"1": (["GREEN", "RED", "BLUE"], 5, 1), "2": (["RED"], 1, 0)}
