@@ -40,6 +40,7 @@ def test_topk_is_a_partial_window_limit(spark, sf001):
     product_text.description_ngram_counts,
     product_text.description_term_counts,
     product_text.description_tfidf,
+    product_text.description_vocabulary,
 ])
 def test_invoice_lines_are_combined_by_hash_before_any_sort(spark, sf001, job):
     lines = _plan(job(spark, sf001)).splitlines()
