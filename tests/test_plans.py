@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vecmatch.operators import temporal as TP
 from vecmatch.operators.prep import description_variants
 from vecmatch.operators.text import INVOICE_CSV_COLUMNS, product_description_features
-from vecmatch.plans import invoices, product_text, trips
+from vecmatch.plans import invoices, product_text, trips, word_vectors
 from vecmatch.plans.catalog import Inputs, current_vectors
 
 
@@ -41,6 +41,7 @@ def test_topk_is_a_partial_window_limit(spark, sf001):
     product_text.description_term_counts,
     product_text.description_tfidf,
     product_text.description_vocabulary,
+    word_vectors.text_embedding_dispatch,
 ])
 def test_invoice_lines_are_combined_by_hash_before_any_sort(spark, sf001, job):
     lines = _plan(job(spark, sf001)).splitlines()
