@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from vecmatch.llm import encoding
 from vecmatch.llm.encoding import byte_level_encoder
 from vecmatch.llm.packing import closest_fill, pack_documents
 from vecmatch.llm.piece_encoding import PieceModel, encode_pieces
@@ -159,3 +160,15 @@ def test_every_text_is_compared_with_the_original_library(spark, tmp_path):
     assert encode_pieces(texts.where("doc_id < 300"), str(tmp_path / "changed.model")).count() == 300
     with pytest.raises(Exception, match="differs from the model on 'singing'"):
         encode_pieces(texts, str(tmp_path / "changed.model")).collect()
+
+
+def test_new_parts_are_made_a_bounded_number_at_a_time():
+    seen = []
+
+    def make(parts):
+        seen.append(len(parts))
+        return [p.upper() for p in parts]
+
+    parts = [f"w{i}" for i in range(3 * encoding.PARTS_AT_ONCE + 5)]
+    assert encoding.PartMemory(make)(parts) == [p.upper() for p in parts]
+    assert sum(seen) == len(parts) and max(seen) <= encoding.PARTS_AT_ONCE
