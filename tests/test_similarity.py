@@ -280,3 +280,16 @@ def test_sparse_topk_auto_switches_plans(spark, monkeypatch):
         return sorted((r["id"], r["rank"], r["b"], r["score"]) for r in ranked.collect())
 
     assert top(plain) == top(pruned)
+
+
+def test_scores_of_a_block_pair_come_in_pieces():
+    import pyarrow as pa
+
+    def side(name, vectors, n):
+        return pa.RecordBatch.from_pydict({name: [f"{i:04d}" for i in range(n)], vectors: [[float(i), 1.0] for i in range(n)]})
+
+    spec = similarity._Spec("dot", None, None, True, True, False, 1, 1)
+    pieces = list(similarity._score_block(side("q0", "qv", 300), side("c0", "cv", 200), spec))
+    assert max(p.num_rows for p in pieces) <= similarity.SLICE * 200
+    got = {(int(r["q0"]), int(r["c0"])): r["score"] for p in pieces for r in p.to_pylist()}
+    assert got == {(i, j): i * j + 1.0 for i in range(300) for j in range(200)}
