@@ -293,3 +293,19 @@ def test_scores_of_a_block_pair_come_in_pieces():
     assert max(p.num_rows for p in pieces) <= similarity.SLICE * 200
     got = {(int(r["q0"]), int(r["c0"])): r["score"] for p in pieces for r in p.to_pylist()}
     assert got == {(i, j): i * j + 1.0 for i in range(300) for j in range(200)}
+
+
+def _text_pairs(spark, metric):
+    from vecmatch.operators.textsim import text_pair_scores
+
+    left = spark.createDataFrame([("a", ["red", "box"]), ("b", []), ("c", ["red"])], "id string, tokens array<string>")
+    right = spark.createDataFrame([("x", ["red", "box"]), ("y", ["tin"])], "id string, tokens array<string>")
+    scores = text_pair_scores(left, right, metric)
+    assert "Join" not in scores._jdf.queryExecution().executedPlan().toString()  # pairs are scored where they are made
+    return {(r["left_id"], r["right_id"]): r["score"] for r in scores.collect()}
+
+
+def test_text_distances_never_shuffle_the_pair_table(spark):
+    got = _text_pairs(spark, "euclidean")
+    assert len(got) == 6
+    assert (got["a", "x"], got["a", "y"], got["b", "y"]) == (0.0, round(2**0.5, 6), 1.0)
