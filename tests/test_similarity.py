@@ -309,3 +309,10 @@ def test_text_distances_never_shuffle_the_pair_table(spark):
     got = _text_pairs(spark, "euclidean")
     assert len(got) == 6
     assert (got["a", "x"], got["a", "y"], got["b", "y"]) == (0.0, round(2**0.5, 6), 1.0)
+
+
+def test_text_cosines_never_shuffle_the_pair_table(spark):
+    got = _text_pairs(spark, "cosine")
+    assert len(got) == 6
+    assert (got["a", "x"], got["a", "y"], got["b", "x"]) == (1.0, 0.0, 0.0)
+    assert 0 < got["c", "x"] < 1
