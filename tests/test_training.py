@@ -96,3 +96,14 @@ def test_default_word2vec_vocabulary_is_exact(spark, sf001):
     docs = product_text.description_regex_tokens(spark, sf001).collect()
     counts = Counter(t for r in docs for t in r["text_sw_removed"])
     assert got == {t for t, n in counts.items() if n >= 5}
+
+
+def test_long_sentences_are_trained_side_by_side(spark, monkeypatch):
+    from vecmatch.plans import training
+
+    made, word2vec = [], training.Word2Vec
+    monkeypatch.setattr(training, "Word2Vec", lambda **kw: made.append(kw["numPartitions"]) or word2vec(**kw))
+    monkeypatch.setattr(training, "WORDS_PER_PARTITION", 100)
+    sentences = spark.createDataFrame([([f"w{i % 9}" for i in range(90)],)] * 60, "words array<string>")
+    training.train_word2vec(sentences, "words", {"vectorSize": 4, "maxIter": 1, "seed": 1}).count()
+    assert made == [max(4, min(54, spark.sparkContext.defaultParallelism))]
