@@ -1,5 +1,7 @@
 """Shape of the physical plans: built-in expressions, pushed filters, partial top-k."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,6 +54,20 @@ def test_invoice_lines_are_combined_by_hash_before_any_sort(spark, sf001, job):
         assert "HashAggregate" in above and "ObjectHash" not in above
 
 
+def test_last_descriptions_need_no_row_per_file(spark, sf001):
+    grouped = re.findall(r"HashAggregate\(keys=\[([^\]]*)\]", _plan(product_text.product_description_features(spark, sf001)))
+    assert grouped and all("Description" in keys and "source_file" not in keys for keys in grouped)
+
+
+def test_last_line_of_a_product_by_file_then_by_any_line_number(spark):
+    rows = [("1", "OLD", "a", 2**63 - 1), ("1", "NEW", "b", -(2**63)), ("2", "NEW", "b", 10), ("2", "OLD", "b", 9), ("2", "OLD", None, 11),
+            ("3", "NEW", "a", -5), ("3", "OLD", "a", None)]
+    made = spark.createDataFrame(rows, "StockCode string, Description string, source_file string, line_no long")
+    lines = made.withColumns({c: F.lit("1") for c in INVOICE_CSV_COLUMNS if c not in made.columns})
+    last = product_description_features(lines, spark.createDataFrame([(" ",)], "stopword string"))
+    assert {r["StockCode"]: r["Description"] for r in last.collect()} == {"1": "NEW", "2": "NEW", "3": "NEW"}
+
+
 def test_last_description_and_first_appearance_over_several_files(spark):
     rows = [("1", "RED", "a", 9), ("1", "BLUE", "b", 1), ("1", "RED", "b", 2), ("1", None, "b", 3), ("1", "GREEN", "a", 2), ("2", "RED", "a", 1)]
     made = spark.createDataFrame(rows, "StockCode string, Description string, source_file string, line_no long")
