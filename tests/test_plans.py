@@ -68,6 +68,11 @@ def test_last_line_of_a_product_by_file_then_by_any_line_number(spark):
     assert {r["StockCode"]: r["Description"] for r in last.collect()} == {"1": "NEW", "2": "NEW", "3": "NEW"}
 
 
+def test_searches_make_product_descriptions_once(spark, sf001):
+    _, _, descriptions = word_vectors._search_corpora(spark, sf001)
+    assert descriptions.is_cached
+
+
 def test_last_description_and_first_appearance_over_several_files(spark):
     rows = [("1", "RED", "a", 9), ("1", "BLUE", "b", 1), ("1", "RED", "b", 2), ("1", None, "b", 3), ("1", "GREEN", "a", 2), ("2", "RED", "a", 1)]
     made = spark.createDataFrame(rows, "StockCode string, Description string, source_file string, line_no long")
