@@ -316,3 +316,8 @@ def test_text_cosines_never_shuffle_the_pair_table(spark):
     assert len(got) == 6
     assert (got["a", "x"], got["a", "y"], got["b", "x"]) == (1.0, 0.0, 0.0)
     assert 0 < got["c", "x"] < 1
+
+
+def test_rows_of_large_tables_are_not_copied_more_often():
+    assert [similarity._n_blocks(n, 1024) for n in (1, 1024, 5000, 37_000, 240_000)] == [1, 1, 5, 16, 16]
+    assert similarity._n_blocks(1_000_000, 1024) == 62  # blocks stay bounded
