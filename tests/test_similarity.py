@@ -321,3 +321,27 @@ def test_text_cosines_never_shuffle_the_pair_table(spark):
 def test_rows_of_large_tables_are_not_copied_more_often():
     assert [similarity._n_blocks(n, 1024) for n in (1, 1024, 5000, 37_000, 240_000)] == [1, 1, 5, 16, 16]
     assert similarity._n_blocks(1_000_000, 1024) == 62  # blocks stay bounded
+
+
+@pytest.mark.parametrize("block", [5, 1024])
+def test_matching_texts_equal_brute_force(spark, monkeypatch, block):
+    from vecmatch.operators import textsim
+
+    rng = random.Random(4)
+    rows = []
+    for d in range(60):
+        own = rng.sample("red blue cup tin hat box".split(), rng.randrange(1, 4))
+        rows += [(f"d{d:02d}", t, 1 / math.sqrt(len(own))) for t in own]
+    w = spark.createDataFrame(rows, "id string, term string, weight double")
+    weights = {(d, t): x for d, t, x in rows}
+    ids = sorted({d for d, _ in weights})
+    score = {(a, b): round(sum(x * weights.get((b, t), 0) for (d, t), x in weights.items() if d == a), 6) for a in ids for b in ids if a != b}
+    blocked = textsim.score_block_pairs
+    monkeypatch.setattr(textsim, "score_block_pairs", lambda *args: blocked(*args, block_size=block))
+    for threshold, k in ((None, 5), (0.8, 3), (0.5, None)):
+        found = textsim.matching_texts(w, w, threshold, k, exclude_self=True)
+        assert "Join" not in found._jdf.queryExecution().executedPlan().toString()  # no pair is joined with its terms
+        got = similarity.rank_within(found, ["left_id"], "score", ["right_id"], True, k).collect()
+        want = {(a, i + 1): (b, -s) for a in ids for i, (s, b) in enumerate(
+            sorted((-score[a, b], b) for b in ids if a != b and score[a, b] >= (threshold or 1e-6))[:k])}
+        assert {(r["left_id"], r["rank"]): (r["right_id"], r["score"]) for r in got} == want

@@ -10,7 +10,8 @@ from vecmatch.operators import embed
 from vecmatch.operators import text as text_ops
 from vecmatch.operators.components import connected_components
 from vecmatch.operators.lsh import near_duplicate_sets
-from vecmatch.operators.similarity import rank_within, sparse_dot_above, sparse_topk_auto
+from vecmatch.operators.similarity import rank_within, sparse_dot_above
+from vecmatch.operators.textsim import matching_texts
 from vecmatch.plans.catalog import Inputs
 
 
@@ -75,29 +76,20 @@ def description_vocabulary(spark: SparkSession, data_dir: str, min_count: int =
     return embed.vocabulary(feats, "StockCode", "description_preprocessed", min_count)
 
 
-def _tfidf_neighbours(spark: SparkSession, data_dir: str, threshold: float, inclusive: bool, topn: int | None) -> DataFrame:
-    feats, weights, n_docs = _product_tfidf(spark, data_dir)
-    a = weights.withColumnRenamed("StockCode", "a")
-    b = weights.withColumnRenamed("StockCode", "b")
-    if topn is not None and threshold <= 0:
-        # exact top-n with a per-product bound from a first, cheap pass (two-phase prefix filter)
-        pairs = sparse_topk_auto(a, b, "a", "b", topn, exclude_self=True, n_left=n_docs)
-    else:
-        # with a positive threshold only pairs that can reach it are scored (exact prefix
-        # filtering); the probe threshold sits just below it so rounding cannot lose a pair
-        probe_at = max(threshold - 5e-7, 0.0) if inclusive else 0.0
-        pairs = sparse_dot_above(a, b, "a", "b", probe_at, exclude_self=True)
-    scores = pairs.withColumn("score", round_score(F.col("dot")))
-    scores = scores.where(F.col("score") >= threshold if inclusive else F.col("score") > threshold)
-    ranked = rank_within(scores, ["a"], "score", ["b"], True, topn)
-    return ranked.join(
+def _tfidf_neighbours(spark: SparkSession, data_dir: str, threshold: float | None, topn: int | None) -> DataFrame:
+    """For each product, the others that score at least ``threshold`` (without one: above 0), the best ``topn``."""
+    feats, weights, _ = _product_tfidf(spark, data_dir)
+    terms = weights.withColumnRenamed("StockCode", "id")
+    scores = matching_texts(terms, terms, threshold, topn, exclude_self=True)
+    ranked = rank_within(scores, ["left_id"], "score", ["right_id"], True, topn)
+    return ranked.select(F.col("left_id").alias("a"), "rank", F.col("right_id").alias("b"), "score").join(
         feats.select(F.col("StockCode").alias("b"), F.col("Description").alias("match_text")), "b", "left"
     )
 
 
 def similar_products_tfidf_top5(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each product, the five others with the most similar description by TF-IDF cosine."""
-    out = _tfidf_neighbours(spark, data_dir, 0.0, False, 5)
+    out = _tfidf_neighbours(spark, data_dir, None, 5)
     return out.select(
         F.col("a").alias("stock_code"),
         "rank",
@@ -109,7 +101,7 @@ def similar_products_tfidf_top5(spark: SparkSession, data_dir: str) -> DataFrame
 
 def description_near_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.8, topn: int = 3) -> DataFrame:
     """For each product, the other products whose descriptions score at least ``threshold``."""
-    out = _tfidf_neighbours(spark, data_dir, threshold, True, topn)
+    out = _tfidf_neighbours(spark, data_dir, threshold, topn)
     return out.select(
         F.col("a").alias("StockCode"), "rank", F.col("b").alias("match_code"), "match_text", "score"
     )
