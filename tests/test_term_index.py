@@ -76,3 +76,16 @@ def test_searches_skip_blocks_out_of_reach(spark, scratch):
     assert read[True] == 10 and read[False] == 110  # only the products that say nothing but "cup"
     found = index.search(spark.createDataFrame([("CUP",)], "query_text string"), topn=None).collect()
     assert sorted(r["StockCode"] for r in found) == sorted(f"P{i}" for i in range(0, 120, 12))
+
+
+def test_arriving_lines_are_not_written_out_before_they_are_indexed(spark, scratch):
+    from vecmatch.sources import storage
+    from vecmatch.streaming.jobs import search_index_refresh
+
+    _lines(spark, [("f", 1, "P1", "red cup"), ("f", 2, "P2", "tin")]).write.parquet(f"{scratch}/in")
+    stream = spark.readStream.schema(spark.read.parquet(f"{scratch}/in").schema).parquet(f"{scratch}/in")
+    index = TermIndex(spark, f"{scratch}/index", buckets=1).create(spark.createDataFrame([("the",)], "stopword string"))
+    search_index_refresh(stream, index, f"{scratch}/checkpoint")
+    assert not storage.exists(spark, f"{scratch}/checkpoint/_batches")
+    found = index.search(spark.createDataFrame([("Cup red",)], "query_text string"))
+    assert [tuple(r) for r in found.collect()] == [("Cup red", 1, "P1", "red cup", 1.0)]

@@ -19,6 +19,7 @@ from vecmatch.functions.vectors import SCORE_DECIMALS, round_score
 from vecmatch.operators import embed
 from vecmatch.operators import text as text_ops
 from vecmatch.operators.similarity import block_pairs, rank_within
+from vecmatch.operators.textsim import matching_texts
 from vecmatch.sources import storage
 from vecmatch.sources.keyed_table import KeyedTable
 
@@ -123,15 +124,20 @@ class TermIndex:
         ties by code. A text without a term of the catalogue scores 0 everywhere.
         """
         queries = texts.select("query_text").dropna().distinct().checkpoint()
-        asked = self._idf(self._counts(queries, "query_text", "query_text")).withColumnRenamed("weight", "asked")
-        met = asked.join(self.blocks(), "term")
-        if threshold is not None and threshold > 0:
-            met = met.where(self.within_reach(F.col("asked"), F.col("low"), F.col("high"), threshold))
-        found = met.select("id", "asked", F.explode("postings").alias("p")).groupBy("id", F.col("p.name").alias("name")).agg(
-            round_score(F.sum(F.col("asked") * F.col("p.weight"))).alias("score")
-        )
+        asked = self._idf(self._counts(queries, "query_text", "query_text"))
         products = self.table.read().where("kind = 'product'").select("name", F.col("line.Description").alias("match_text"))
-        if threshold is None or threshold <= 0:
+        if threshold is not None and threshold > 0:
+            asked = asked.checkpoint()
+            probes = asked.select(F.col("term").alias("probe"), F.col("weight").alias("asked"))
+            reached = (F.col("term") == F.col("probe")) & self.within_reach(F.col("asked"), F.col("low"), F.col("high"), threshold)
+            # a product's weights in blocks that no search reaches only matter to scores below the threshold
+            postings = self.blocks().join(probes, reached, "left_semi").select("term", F.inline("postings"))
+            found = matching_texts(asked, postings.withColumnRenamed("name", "id"), threshold, topn).toDF("id", "name", "score")
+        else:
+            met = asked.withColumnRenamed("weight", "asked").join(self.blocks(), "term")
+            found = met.select("id", "asked", F.explode("postings").alias("p")).groupBy("id", F.col("p.name").alias("name")).agg(
+                round_score(F.sum(F.col("asked") * F.col("p.weight"))).alias("score")
+            )
             pairs = block_pairs(queries.withColumnRenamed("query_text", "id"), products.select("name"), ["id"], ["name"])
             found = pairs.join(found, ["id", "name"], "left").withColumn("score", F.coalesce("score", F.lit(0.0)))
         if threshold is not None:
